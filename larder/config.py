@@ -97,7 +97,7 @@ class MatchConfig:
     # Largest alias dictionary turned into an in-expression map; larger ones are joined.
     max_alias_map_entries: int = 50_000
     # Largest dimension table (rows) given a broadcast hint.
-    max_broadcast_rows: int = 2_000_000
+    max_broadcast_rows: int = 500_000
     extra: dict = field(default_factory=dict)
 
 

@@ -38,10 +38,12 @@ class AliasLookup:
 
     def with_canonical(self, df: DataFrame, src: str, out: str) -> DataFrame:
         """Add ``out`` = canonical_form(``src``)."""
-        if self.inline:
-            return df.withColumn(out, text.canonical_form(F.col(src), self.alias_map, self.cfg))
         pre = f"__pre_{out}"
+        # The pre-alias value is its own projection: the substitution reads it
+        # twice, and inlining would compute the whole chain twice.
         staged = df.withColumn(pre, text.canonical_pre_alias(F.col(src), self.cfg))
+        if self.inline:
+            return staged.withColumn(out, text.substitute_alias(F.col(pre), self.alias_map)).drop(pre)
         table = self.aliases.select(F.col("alias").alias(f"__a_{out}"), F.col("canonical").alias(f"__c_{out}"))
         joined = staged.join(table, staged[pre] == table[f"__a_{out}"], "left")
         return joined.withColumn(out, F.coalesce(F.col(f"__c_{out}"), F.col(pre))).drop(

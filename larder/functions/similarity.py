@@ -15,65 +15,99 @@ Two facts keep this native and cheap:
   copies of a character that occurs in neither string, before, between and
   after its characters, giving y'.  Every unmatched character of x can then be
   substituted by a pad, so levenshtein(x, y') = len(y') - LCS(x, y).
+
+The score is computed in stages (``with_token_set_score``): every stage names
+its values, so the optimizer keeps them as separate projections instead of
+repeating large sub-expressions inside one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import split_tokens
 
 # Private-use characters tried in turn as the padding character.
-_PADS = ("", "", "", "")
+PAD_CHARACTERS = tuple(chr(c) for c in range(0xE000, 0xE008))
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_PAD_STRING = "".join(PAD_CHARACTERS)
+
+
 def _pad_char(x: Column, y: Column) -> Column:
-    expr = None
-    for p in _PADS:
-        absent = (F.instr(x, p) == 0) & (F.instr(y, p) == 0)
-        expr = F.when(absent, F.lit(p)) if expr is None else expr.when(absent, F.lit(p))
-    return expr.otherwise(F.lit(None).cast("string"))
+    """First padding character that occurs in neither string.
+
+    ``translate`` deletes from the candidates every character of ``x`` and
+    ``y``; with eight candidates a pair of food names never uses them all.
+    """
+    return F.substring(F.call_function("translate", F.lit(_PAD_STRING), F.concat(x, y), F.lit("")), 1, 1)
+
+
+def _padded_lcs(x: Column, y: Column, lx: Column, ly: Column) -> Column:
+    """LCS(x, y) from one Levenshtein distance (see module doc).
+
+    ``lx`` and ``ly`` are the lengths of ``x`` and ``y``; the padded string has
+    (ly + 1) * lx + ly characters.  An empty ``x`` gives 0.
+    """
+    pad = F.repeat(_pad_char(x, y), lx)
+    padded = F.concat(pad, F.regexp_replace(y, r"(?s)(.)", F.concat(F.lit("$1"), pad)))
+    return (ly + F.lit(1)) * lx + ly - F.levenshtein(x, padded)
 
 
 def lcs_length(a: Column | str, b: Column | str) -> Column:
     """Length of the longest common character subsequence of two strings."""
     a, b = _col(a), _col(b)
-    la, lb = F.length(a), F.length(b)
-    x = F.when(la <= lb, a).otherwise(b)
-    y = F.when(la <= lb, b).otherwise(a)
-    pad = F.repeat(_pad_char(x, y), F.length(x))
-    padded = F.concat(pad, F.regexp_replace(y, r"(?s)(.)", F.concat(F.lit("$1"), pad)))
-    return F.when(F.length(x) == 0, F.lit(0)).otherwise(F.length(padded) - F.levenshtein(x, padded))
-
-
-def token_set_score(a: Column | str, b: Column | str) -> Column:
-    """Token-set similarity in [0, 100] of two strings (see module doc)."""
-    ta, tb = split_tokens(_col(a)), split_tokens(_col(b))
-    return token_set_score_tokens(ta, tb)
-
-
-def token_set_score_tokens(ta: Column, tb: Column) -> Column:
-    """Token-set similarity from sorted distinct token arrays."""
-    inter = F.array_join(F.array_intersect(ta, tb), " ")
-    da = F.array_join(F.array_except(ta, tb), " ")
-    db = F.array_join(F.array_except(tb, ta), " ")
-    li = F.length(inter)
-    has_i = li > 0
-    sa_len = F.when(has_i, li + 1 + F.length(da)).otherwise(F.length(da))
-    sb_len = F.when(has_i, li + 1 + F.length(db)).otherwise(F.length(db))
-    lcs = F.when(has_i, li + 1).otherwise(F.lit(0)) + lcs_length(da, db)
-    r_ab = F.lit(200.0) * lcs / (sa_len + sb_len)
-    r_ia = F.lit(200.0) * li / (li + sa_len)
-    r_ib = F.lit(200.0) * li / (li + sb_len)
-    best = F.when(has_i, F.greatest(r_ab, r_ia, r_ib)).otherwise(r_ab)
-    empty = (F.size(ta) == 0) | (F.size(tb) == 0)
-    subset = (F.size(F.array_except(ta, tb)) == 0) | (F.size(F.array_except(tb, ta)) == 0)
-    return F.when(empty, F.lit(0.0)).when(subset, F.lit(100.0)).otherwise(best)
+    return _padded_lcs(a, b, F.length(a), F.length(b))
+
+
+def with_token_set_score(df: DataFrame, ta: str, tb: str, out: str = "score") -> DataFrame:
+    """Add ``out``, the token-set similarity of two sorted distinct token arrays.
+
+    ``ta`` and ``tb`` name array columns as made by ``split_tokens``.  Helper
+    columns are dropped again.  With k = len(I) + 1 when I is not empty (else
+    0), Sa and Sb have k + len(Da) and k + len(Db) characters, so
+    r(Sa, Sb) = 200 * (k + LCS(Da, Db)) / (2k + len(Da) + len(Db)), and the
+    larger of r(I, Sa), r(I, Sb) is 200 * len(I) / (len(I) + k + min(len(Da), len(Db))).
+    Each intermediate value is referenced only a few times, so the optimizer
+    may inline the stages (for example into a join condition) without the
+    expression growing large.
+    """
+    a, b = F.col(ta), F.col(tb)
+    s1 = df.select(
+        "*",
+        F.length(F.array_join(F.array_intersect(a, b), " ")).alias("__li"),
+        F.array_join(F.array_except(a, b), " ").alias("__da"),
+        F.array_join(F.array_except(b, a), " ").alias("__db"),
+        ((F.size(a) == 0) | (F.size(b) == 0)).alias("__empty"),
+    )
+    s2 = s1.select("*", F.length("__da").alias("__lda"), F.length("__db").alias("__ldb"))
+    s3 = s2.select(
+        "*",
+        F.when(F.col("__li") > 0, F.col("__li") + 1).otherwise(F.lit(0)).alias("__k"),
+        F.least("__lda", "__ldb").alias("__lmin"),
+        _padded_lcs(F.col("__da"), F.col("__db"), F.col("__lda"), F.col("__ldb")).alias("__lcs"),
+    )
+    k = F.col("__k")
+    r_ab = F.lit(200.0) * (k + F.col("__lcs")) / (F.lit(2) * k + F.col("__lda") + F.col("__ldb"))
+    r_i = F.lit(200.0) * F.col("__li") / (F.col("__li") + k + F.col("__lmin"))
+    score = (
+        F.when(F.col("__empty"), F.lit(0.0))
+        .when(F.col("__lmin") == 0, F.lit(100.0))
+        .otherwise(F.greatest(r_ab, r_i))
+    )
+    helpers = ["__li", "__da", "__db", "__empty", "__lda", "__ldb", "__k", "__lmin", "__lcs"]
+    return s3.select("*", score.alias(out)).drop(*helpers)
+
+
+def token_set_score(df: DataFrame, a: str, b: str, out: str = "score") -> DataFrame:
+    """Add ``out``, the token-set similarity of string columns ``a`` and ``b``."""
+    staged = df.select("*", split_tokens(F.col(a)).alias("__ta"), split_tokens(F.col(b)).alias("__tb"))
+    return with_token_set_score(staged, "__ta", "__tb", out).drop("__ta", "__tb")
 
 
 def token_string_length(tokens: Column) -> Column:

@@ -4,14 +4,19 @@ Scoring every term against every catalog name would be a cross join.  The
 join below only generates pairs that can reach the threshold ``t``, and loses
 none of them:
 
-* pairs sharing a token are found by an equi-join on exploded tokens;
+* pairs sharing a token are found by an equi-join on exploded tokens; a pair
+  sharing several tokens is kept only on its smallest shared token, so no
+  pair appears twice;
 * a pair sharing no token scores at most 200*min(la, lb)/(la + lb), with la, lb
   the lengths of the sorted token strings, so it needs
   t*max(la, lb) <= (200 - t)*min(la, lb).  Each term is exploded over the
-  short range of catalog lengths that satisfy this and equi-joined on length.
+  short range of catalog lengths that satisfy this and equi-joined on length,
+  keeping only pairs without a shared token.
 
-Only candidate pairs are scored.  The catalog side is reused across both
-joins; Spark broadcasts it when its statistics are small.
+The catalog is a dimension table of fixed size (it does not grow with recipes
+or pantries).  After a row-count check it is broadcast, so candidate
+generation and scoring run inside the tasks that hold the terms, with no
+shuffle; above the limit both joins fall back to shuffled joins.
 """
 
 from __future__ import annotations
@@ -20,44 +25,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.config import DEFAULT_CONFIG
-from larder.functions.similarity import token_set_score_tokens, token_string_length
+from larder.functions.similarity import token_string_length, with_token_set_score
 from larder.functions.text import split_tokens
+from larder.operators.dimension import small_side
+from larder.session import materialize
 
 
 def _tokenized(df: DataFrame, col: str, prefix: str) -> DataFrame:
-    toks = split_tokens(F.col(col))
-    return df.withColumn(f"{prefix}_tokens", toks).withColumn(
-        f"{prefix}_len", token_string_length(F.col(f"{prefix}_tokens"))
-    )
+    staged = df.select("*", split_tokens(F.col(col)).alias(f"{prefix}_tokens"))
+    return staged.select("*", token_string_length(F.col(f"{prefix}_tokens")).alias(f"{prefix}_len"))
+
+
+def catalog_names(catalog: DataFrame) -> DataFrame:
+    """Catalog names with their token arrays and token-string lengths."""
+    return _tokenized(catalog.select("food_normalized", "food_order"), "food_normalized", "n")
 
 
 def candidate_pairs(terms: DataFrame, names: DataFrame, threshold: float, use_band: bool = True) -> DataFrame:
-    """Distinct (term, food_normalized) pairs that may score >= ``threshold``."""
-    t = _tokenized(terms.select("term").distinct(), "term", "t").where(F.col("t_len") > 0)
-    n = _tokenized(names.select("food_normalized"), "food_normalized", "n").where(F.col("n_len") > 0)
+    """Each (term, name) pair that may score >= ``threshold``, exactly once.
 
-    t_tok = t.select("term", F.explode("t_tokens").alias("token"))
-    n_tok = n.select("food_normalized", F.explode("n_tokens").alias("token"))
-    shared = t_tok.join(n_tok, "token").select("term", "food_normalized")
-    if not use_band:
-        return shared.distinct()
-
-    lo_f = float(threshold) / (200.0 - float(threshold))
-    hi_f = (200.0 - float(threshold)) / float(threshold)
-    t_band = t.select(
-        "term",
-        "t_len",
-        F.explode(
-            F.sequence(
-                F.greatest(F.lit(1), F.floor(F.col("t_len") * F.lit(lo_f)).cast("int")),
-                F.ceil(F.col("t_len") * F.lit(hi_f)).cast("int"),
-            )
-        ).alias("n_len"),
+    ``terms`` holds distinct ``term`` values; ``names`` is ``catalog_names``.
+    Output columns: term, t_tokens, food_normalized, food_order, n_tokens.
+    """
+    t = _tokenized(terms.select("term"), "term", "t").where(F.col("t_len") > 0)
+    n = small_side(names.where(F.col("n_len") > 0))
+
+    n_tok = n.select("*", F.explode("n_tokens").alias("token"))
+    t_tok = t.select("*", F.explode("t_tokens").alias("token"))
+    shared = (
+        t_tok.join(n_tok, "token")
+        .where(F.col("token") == F.array_min(F.array_intersect("t_tokens", "n_tokens")))
+        .select("term", "t_tokens", "food_normalized", "food_order", "n_tokens")
     )
-    band = t_band.join(n.select("food_normalized", "n_len"), "n_len").where(
-        F.lit(float(threshold)) * F.greatest("t_len", "n_len") <= F.lit(200.0 - float(threshold)) * F.least("t_len", "n_len")
+    if not use_band:
+        return shared
+
+    thr = float(threshold)
+    if thr <= 0.0:
+        # Every name is a candidate: no length bound exists.
+        band = t.crossJoin(n)
+    else:
+        lo_f = thr / (200.0 - thr)
+        hi_f = (200.0 - thr) / thr
+        t_band = t.select(
+            "*",
+            F.explode(
+                F.sequence(
+                    F.greatest(F.lit(1), F.floor(F.col("t_len") * F.lit(lo_f)).cast("int")),
+                    F.ceil(F.col("t_len") * F.lit(hi_f)).cast("int"),
+                )
+            ).alias("n_len"),
+        )
+        band = t_band.join(n, "n_len").where(
+            F.lit(thr) * F.greatest("t_len", "n_len") <= F.lit(200.0 - thr) * F.least("t_len", "n_len")
+        )
+    band = band.where(~F.arrays_overlap("t_tokens", "n_tokens")).select(
+        "term", "t_tokens", "food_normalized", "food_order", "n_tokens"
     )
-    return shared.unionByName(band.select("term", "food_normalized")).distinct()
+    return shared.unionByName(band)
 
 
 def fuzzy_join(
@@ -72,15 +97,28 @@ def fuzzy_join(
     every pair scoring 100 is still found, but pairs without a shared token are
     missed.
     """
-    names = catalog.select("food_normalized", "food_order")
-    pairs = candidate_pairs(terms, names, threshold, use_band)
-    scored = pairs.join(names, "food_normalized").select(
-        "term",
-        "food_normalized",
-        "food_order",
-        token_set_score_tokens(split_tokens(F.col("term")), split_tokens(F.col("food_normalized"))).alias("score"),
+    pairs = candidate_pairs(terms.select("term").distinct(), catalog_names(catalog), threshold, use_band)
+    scored = with_token_set_score(pairs, "t_tokens", "n_tokens")
+    return scored.where(F.col("score") >= F.lit(float(threshold))).select(
+        "term", "food_normalized", "food_order", "score"
     )
-    return scored.where(F.col("score") >= F.lit(float(threshold)))
+
+
+def score_all(terms: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every (term, catalog name) pair with its score.
+
+    Meant for the few terms that no pruned search settles (see
+    ``best_overall``); the catalog side is the broadcast dimension table.
+    """
+    pairs = candidate_pairs(terms.select("term").distinct(), catalog_names(catalog), 0.0)
+    empty_terms = terms.select("term").distinct().where(F.size(split_tokens(F.col("term"))) == 0)
+    names = small_side(catalog.select("food_normalized", "food_order"))
+    scored = with_token_set_score(pairs, "t_tokens", "n_tokens").select("term", "food_normalized", "food_order", "score")
+    # Terms without tokens, and names without tokens, score 0 with everything.
+    zero_names = catalog_names(catalog).where(F.col("n_len") == 0).select("food_normalized", "food_order")
+    tokened_terms = _tokenized(terms.select("term").distinct(), "term", "t").where(F.col("t_len") > 0).select("term")
+    zeros = empty_terms.crossJoin(names).unionByName(tokened_terms.crossJoin(small_side(zero_names)))
+    return scored.unionByName(zeros.select("term", "food_normalized", "food_order", F.lit(0.0).alias("score")))
 
 
 def best_matches(expansions: DataFrame, matches: DataFrame) -> DataFrame:
@@ -111,3 +149,33 @@ def best_matches(expansions: DataFrame, matches: DataFrame) -> DataFrame:
         F.col("b.food_order").alias("food_order"),
         F.col("b.score").alias("score"),
     )
+
+
+def best_overall(
+    expansions: DataFrame, catalog: DataFrame, thresholds: tuple[float, ...] = (80.0, 40.0)
+) -> DataFrame:
+    """Per source term, the best pair over all catalog names, whatever its score.
+
+    A search pruned at threshold ``t`` finds every pair scoring ``t`` or more,
+    so a source term with any candidate there has its overall best among
+    them.  Thresholds are tried from high to low on the terms still open; only
+    the terms left after the lowest one (no name scores even that much) are
+    scored against the whole catalog.  Each level's winners are materialized,
+    since the next level reads them to find the terms still open.
+    """
+    expansions = materialize(expansions)
+    open_terms = expansions.select("term").distinct()
+    found = []
+    for t in thresholds:
+        exp = expansions.join(open_terms, "term", "left_semi")
+        words = exp.select(F.col("expanded").alias("term")).distinct()
+        best = materialize(best_matches(exp, fuzzy_join(words, catalog, t)))
+        found.append(best)
+        open_terms = materialize(open_terms.join(best.select(F.col("item_norm").alias("term")), "term", "left_anti"))
+    exp = expansions.join(open_terms, "term", "left_semi")
+    words = exp.select(F.col("expanded").alias("term")).distinct()
+    found.append(best_matches(exp, score_all(words, catalog)))
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from larder.config import DEFAULT_CONFIG, NUTRIENTS
 from larder.functions.numeric import guarded_sum2
 from larder.operators import fuzzy, lexicon
+from larder.operators.dimension import small_side
+from larder.session import materialize
 
 
 def unique_families(families: DataFrame) -> DataFrame:
@@ -52,31 +54,39 @@ def family_nutrition(families: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def resolve(norms: DataFrame, catalog: DataFrame, families: DataFrame, lex: lexicon.Lexicon) -> DataFrame:
-    """Per distinct item_norm: source ('family', 'fuzzy' or 'none'), match and measures."""
+    """Per distinct item_norm: source ('family', 'fuzzy' or 'none'), match and measures.
+
+    The distinct texts, the family hits and the fuzzy winners are each
+    materialized once, since later steps read them several times.
+    """
     threshold = lex.cfg.fuzzy_threshold
-    distinct_norms = norms.select("item_norm").distinct()
+    distinct_norms = materialize(norms.select("item_norm").distinct())
 
     fam_totals = family_nutrition(families, catalog)
-    fam_hits = lookup_family(distinct_norms, families).join(fam_totals.drop("family_order"), "family")
+    fam_hits = lookup_family(distinct_norms, families).join(small_side(fam_totals.drop("family_order")), "family")
     fam_best = fam_hits.groupBy("item_norm").agg(
         F.min(F.struct("family_order", "family", *NUTRIENTS)).alias("b")
     )
-    by_family = fam_best.select(
-        "item_norm",
-        F.lit("family").alias("source"),
-        F.concat(F.col("item_norm"), F.lit(" family")).alias("match"),
-        *[F.col(f"b.{n}").alias(n) for n in NUTRIENTS],
+    by_family = materialize(
+        fam_best.select(
+            "item_norm",
+            F.lit("family").alias("source"),
+            F.concat(F.col("item_norm"), F.lit(" family")).alias("match"),
+            *[F.col(f"b.{n}").alias(n) for n in NUTRIENTS],
+        )
     )
 
     rest = distinct_norms.join(by_family.select("item_norm"), "item_norm", "left_anti")
-    expansions = lexicon.expand_terms(rest.select(F.col("item_norm").alias("term")), lex)
+    expansions = materialize(lexicon.expand_terms(rest.select(F.col("item_norm").alias("term")), lex))
     matches = fuzzy.fuzzy_join(expansions.select(F.col("expanded").alias("term")), catalog, threshold)
     best = fuzzy.best_matches(expansions, matches)
-    by_fuzzy = best.join(catalog.select("food_normalized", *NUTRIENTS), "food_normalized").select(
-        "item_norm",
-        F.lit("fuzzy").alias("source"),
-        F.col("food_normalized").alias("match"),
-        *NUTRIENTS,
+    by_fuzzy = materialize(
+        best.join(small_side(catalog.select("food_normalized", *NUTRIENTS)), "food_normalized").select(
+            "item_norm",
+            F.lit("fuzzy").alias("source"),
+            F.col("food_normalized").alias("match"),
+            *NUTRIENTS,
+        )
     )
     resolved = by_family.unionByName(by_fuzzy)
     unresolved = distinct_norms.join(resolved.select("item_norm"), "item_norm", "left_anti").select(
@@ -104,8 +114,10 @@ def totals(rows: DataFrame, keys: list[str], all_keys: DataFrame) -> DataFrame:
         n_matched.alias("matched_items"), *[guarded_sum2(n, n_matched).alias(n) for n in NUTRIENTS]
     )
     out = all_keys.join(agg, keys, "left")
+    extra = [c for c in all_keys.columns if c not in keys]
     return out.select(
         *keys,
+        *extra,
         F.coalesce(F.col("matched_items"), F.lit(0)).cast("bigint").alias("matched_items"),
         *[F.when(F.col("matched_items").isNull(), F.lit(0.0)).otherwise(F.col(n)).alias(n) for n in NUTRIENTS],
     )

@@ -16,6 +16,7 @@ from larder.functions.aliases import AliasLookup
 from larder.operators import catalog as catalog_ops
 from larder.operators import lexicon as lexicon_ops
 from larder.operators import nutrition, pantry, prepare, recommend
+from larder.session import materialize
 from larder.sources.tables import read_catalog_as_stored, read_table
 
 
@@ -56,7 +57,7 @@ class Inputs:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return catalog_ops.prepare_catalog(self.catalog_raw, self.aliases)
+        return materialize(catalog_ops.prepare_catalog(self.catalog_raw, self.aliases))
 
     # Recipes -----------------------------------------------------------------
     @cached_property
@@ -67,34 +68,34 @@ class Inputs:
     @cached_property
     def current_master(self) -> DataFrame:
         """One master row per recipe id from its current version."""
-        return prepare.current_master(self.raw, self.aliases)
+        return materialize(prepare.current_master(self.raw, self.aliases))
 
     @cached_property
     def recipe_terms(self) -> DataFrame:
-        return recommend.recipe_terms(self.current_master, self.aliases)
+        return materialize(recommend.recipe_terms(self.current_master, self.aliases))
 
     # Pantries: recommendation -------------------------------------------------
     @cached_property
     def recommend_items(self) -> DataFrame:
-        return pantry.recommend_items(self.pantries, self.aliases)
+        return materialize(pantry.recommend_items(self.pantries, self.aliases))
 
     @cached_property
     def pantry_expansions(self) -> DataFrame:
-        return lexicon_ops.expand_terms(self.recommend_items.select("term"), self.lexicon)
+        return materialize(lexicon_ops.expand_terms(self.recommend_items.select("term"), self.lexicon))
 
     @cached_property
     def pantry_terms(self) -> DataFrame:
-        return recommend.resolve_priority(self.recommend_items, self.pantry_expansions)
+        return materialize(recommend.resolve_priority(self.recommend_items, self.pantry_expansions))
 
     # Pantries: nutrition ------------------------------------------------------
     @cached_property
     def nutrition_items(self) -> DataFrame:
         items = pantry.nutrition_items(self.pantries)
-        return self.aliases.with_canonical(items, "item", "item_norm")
+        return materialize(self.aliases.with_canonical(items, "item", "item_norm"))
 
     @cached_property
     def nutrition_resolved(self) -> DataFrame:
-        return nutrition.resolve(self.nutrition_items.select("item_norm"), self.catalog, self.families, self.lexicon)
+        return materialize(nutrition.resolve(self.nutrition_items.select("item_norm"), self.catalog, self.families, self.lexicon))
 
     @cached_property
     def nutrition_rows(self) -> DataFrame:

@@ -251,6 +251,20 @@ def token_set_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuzzy.fuzzy_join(terms, inp.catalog, inp.cfg.fuzzy_threshold)
 
 
+def best_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best catalog name per normalized nutrition item, accepted or not."""
+    inp = Inputs(spark, data_dir)
+    best = fuzzy.best_overall(_nutrition_terms(inp), inp.catalog)
+    return best.select(
+        "item_norm",
+        "term",
+        "relation",
+        "food_normalized",
+        "score",
+        (F.col("score") >= F.lit(inp.cfg.fuzzy_threshold)).alias("accepted"),
+    )
+
+
 def approx_fuzzy_catalog_join(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     terms = _nutrition_terms(inp).select(F.col("expanded").alias("term")).distinct()

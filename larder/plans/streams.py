@@ -1,0 +1,15 @@
+"""Streaming jobs (placeholder)."""
+
+from __future__ import annotations
+
+
+def stream_prepare_master(spark, data_dir):
+    raise NotImplementedError
+
+
+def stream_recommend_recipes(spark, data_dir):
+    raise NotImplementedError
+
+
+def stream_lookup_nutrition(spark, data_dir):
+    raise NotImplementedError

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings recommended for the jobs; ``configure`` applies them to a builder.
 RECOMMENDED_CONF = {
@@ -38,3 +38,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run's table."""
     return f"{shared_dir(spark)}/larder/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate tables that several later steps read (catalog,
+    expansions, resolved items): they are computed once, and a lost executor
+    re-reads them instead of recomputing the whole plan behind them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
