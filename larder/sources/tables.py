@@ -82,6 +82,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def shard_glob(data_dir: str, name: str) -> str:
+    """Glob of every Parquet shard of table ``name`` in ``data_dir`` (``name*.parquet``).
+
+    File streams take a folder or a glob; a landing folder may hold the table
+    as one file or as many shards.
+    """
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read one table of ``data_dir`` with its explicit schema."""
     schema = schema or SCHEMAS.get(name)
