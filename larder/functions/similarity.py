@@ -65,11 +65,15 @@ def lcs_length(a: Column | str, b: Column | str) -> Column:
     return _padded_lcs(a, b, F.length(a), F.length(b))
 
 
-def with_token_set_score(df: DataFrame, ta: str, tb: str, out: str = "score") -> DataFrame:
+def with_token_set_score(
+    df: DataFrame, ta: str, tb: str, out: str = "score", gate: Column | None = None
+) -> DataFrame:
     """Add ``out``, the token-set similarity of two sorted distinct token arrays.
 
     ``ta`` and ``tb`` name array columns as made by ``split_tokens``.  Helper
-    columns are dropped again.  With k = len(I) + 1 when I is not empty (else
+    columns are dropped again.  Rows where ``gate`` is false get 0 without
+    computing the LCS; callers pass an exact test that the score cannot reach
+    their threshold.  With k = len(I) + 1 when I is not empty (else
     0), Sa and Sb have k + len(Da) and k + len(Db) characters, so
     r(Sa, Sb) = 200 * (k + LCS(Da, Db)) / (2k + len(Da) + len(Db)), and the
     larger of r(I, Sa), r(I, Sb) is 200 * len(I) / (len(I) + k + min(len(Da), len(Db))).
@@ -86,21 +90,26 @@ def with_token_set_score(df: DataFrame, ta: str, tb: str, out: str = "score") ->
         ((F.size(a) == 0) | (F.size(b) == 0)).alias("__empty"),
     )
     s2 = s1.select("*", F.length("__da").alias("__lda"), F.length("__db").alias("__ldb"))
+    # The padded string is built from the shorter side, which keeps it short.
+    shorter_first = F.col("__lda") <= F.col("__ldb")
+    lcs = F.when(
+        shorter_first, _padded_lcs(F.col("__da"), F.col("__db"), F.col("__lda"), F.col("__ldb"))
+    ).otherwise(_padded_lcs(F.col("__db"), F.col("__da"), F.col("__ldb"), F.col("__lda")))
     s3 = s2.select(
         "*",
         F.when(F.col("__li") > 0, F.col("__li") + 1).otherwise(F.lit(0)).alias("__k"),
         F.least("__lda", "__ldb").alias("__lmin"),
-        _padded_lcs(F.col("__da"), F.col("__db"), F.col("__lda"), F.col("__ldb")).alias("__lcs"),
     )
     k = F.col("__k")
-    r_ab = F.lit(200.0) * (k + F.col("__lcs")) / (F.lit(2) * k + F.col("__lda") + F.col("__ldb"))
+    r_ab = F.lit(200.0) * (k + lcs) / (F.lit(2) * k + F.col("__lda") + F.col("__ldb"))
     r_i = F.lit(200.0) * F.col("__li") / (F.col("__li") + k + F.col("__lmin"))
     score = (
-        F.when(F.col("__empty"), F.lit(0.0))
+        F.when(~gate if gate is not None else F.lit(False), F.lit(0.0))
+        .when(F.col("__empty"), F.lit(0.0))
         .when(F.col("__lmin") == 0, F.lit(100.0))
         .otherwise(F.greatest(r_ab, r_i))
     )
-    helpers = ["__li", "__da", "__db", "__empty", "__lda", "__ldb", "__k", "__lmin", "__lcs"]
+    helpers = ["__li", "__da", "__db", "__empty", "__lda", "__ldb", "__k", "__lmin"]
     return s3.select("*", score.alias(out)).drop(*helpers)
 
 

@@ -21,7 +21,7 @@ shuffle; above the limit both joins fall back to shuffled joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.config import DEFAULT_CONFIG
@@ -31,9 +31,28 @@ from larder.operators.dimension import small_side
 from larder.session import materialize
 
 
+def tagged_characters(s: Column) -> Column:
+    """The characters of ``s`` as a set: the k-th copy of a character c becomes 'c' + k.
+
+    The size of the intersection of two such sets is the number of characters
+    the strings have in common counted with repeats, an upper bound of their
+    longest common subsequence.
+    """
+    chars = F.regexp_extract_all(s, F.lit(r"(?s)(.)"), 1)
+    return F.transform(
+        chars,
+        lambda c, i: F.concat(c, F.size(F.filter(F.slice(chars, 1, i), lambda x: x == c)).cast("string")),
+    )
+
+
 def _tokenized(df: DataFrame, col: str, prefix: str) -> DataFrame:
     staged = df.select("*", split_tokens(F.col(col)).alias(f"{prefix}_tokens"))
-    return staged.select("*", token_string_length(F.col(f"{prefix}_tokens")).alias(f"{prefix}_len"))
+    joined = staged.select("*", F.array_join(F.col(f"{prefix}_tokens"), " ").alias("__joined"))
+    return joined.select(
+        "*",
+        F.length("__joined").alias(f"{prefix}_len"),
+        tagged_characters(F.col("__joined")).alias(f"{prefix}_chars"),
+    ).drop("__joined")
 
 
 def catalog_names(catalog: DataFrame) -> DataFrame:
@@ -41,12 +60,46 @@ def catalog_names(catalog: DataFrame) -> DataFrame:
     return _tokenized(catalog.select("food_normalized", "food_order"), "food_normalized", "n")
 
 
+def _char_bound_reaches(threshold: float) -> Column:
+    """Whether the character bound lets a pair reach ``threshold``.
+
+    r(Sa, Sb) = 200 * LCS(Sa, Sb) / (la + lb), and Sa, Sb hold the same
+    characters as the token strings of both sides, so the tagged-character
+    overlap bounds it from above.
+    """
+    overlap = F.size(F.array_intersect("t_chars", "n_chars"))
+    return F.lit(200.0) * overlap >= F.lit(float(threshold)) * (F.col("t_len") + F.col("n_len"))
+
+
+def may_reach(threshold: float) -> Column:
+    """Exact upper-bound test on a tokenized pair: can its score reach ``threshold``?
+
+    A token subset scores 100; r(I, Sa) and r(I, Sb) are at most
+    200 * len(I) / (len(I) + min(la, lb)); r(Sa, Sb) is bounded by the shared
+    characters (``tagged_characters``).
+    """
+    thr = float(threshold)
+    if thr <= 0.0:
+        return F.lit(True)
+    li = F.length(F.array_join(F.array_intersect("t_tokens", "n_tokens"), " "))
+    subset = (F.size(F.array_except("t_tokens", "n_tokens")) == 0) | (
+        F.size(F.array_except("n_tokens", "t_tokens")) == 0
+    )
+    r_i_reaches = F.lit(200.0) * li >= F.lit(thr) * (li + F.least("t_len", "n_len"))
+    return subset | r_i_reaches | _char_bound_reaches(thr)
+
+
+PAIR_COLUMNS = ["term", "t_tokens", "t_len", "t_chars", "food_normalized", "food_order", "n_tokens", "n_len", "n_chars"]
+
+
 def candidate_pairs(terms: DataFrame, names: DataFrame, threshold: float, use_band: bool = True) -> DataFrame:
     """Each (term, name) pair that may score >= ``threshold``, exactly once.
 
     ``terms`` holds distinct ``term`` values; ``names`` is ``catalog_names``.
-    Output columns: term, t_tokens, food_normalized, food_order, n_tokens.
+    Besides the token and length rules of the module doc, a pair must pass
+    ``may_reach``.  Output columns: ``PAIR_COLUMNS``.
     """
+    thr = float(threshold)
     t = _tokenized(terms.select("term"), "term", "t").where(F.col("t_len") > 0)
     n = small_side(names.where(F.col("n_len") > 0))
 
@@ -54,13 +107,12 @@ def candidate_pairs(terms: DataFrame, names: DataFrame, threshold: float, use_ba
     t_tok = t.select("*", F.explode("t_tokens").alias("token"))
     shared = (
         t_tok.join(n_tok, "token")
-        .where(F.col("token") == F.array_min(F.array_intersect("t_tokens", "n_tokens")))
-        .select("term", "t_tokens", "food_normalized", "food_order", "n_tokens")
+        .where((F.col("token") == F.array_min(F.array_intersect("t_tokens", "n_tokens"))) & may_reach(thr))
+        .select(*PAIR_COLUMNS)
     )
     if not use_band:
         return shared
 
-    thr = float(threshold)
     if thr <= 0.0:
         # Every name is a candidate: no length bound exists.
         band = t.crossJoin(n)
@@ -77,11 +129,10 @@ def candidate_pairs(terms: DataFrame, names: DataFrame, threshold: float, use_ba
             ).alias("n_len"),
         )
         band = t_band.join(n, "n_len").where(
-            F.lit(thr) * F.greatest("t_len", "n_len") <= F.lit(200.0 - thr) * F.least("t_len", "n_len")
+            (F.lit(thr) * F.greatest("t_len", "n_len") <= F.lit(200.0 - thr) * F.least("t_len", "n_len"))
+            & _char_bound_reaches(thr)
         )
-    band = band.where(~F.arrays_overlap("t_tokens", "n_tokens")).select(
-        "term", "t_tokens", "food_normalized", "food_order", "n_tokens"
-    )
+    band = band.where(~F.arrays_overlap("t_tokens", "n_tokens")).select(*PAIR_COLUMNS)
     return shared.unionByName(band)
 
 
@@ -93,12 +144,16 @@ def fuzzy_join(
 ) -> DataFrame:
     """(term, food_normalized, food_order, score) for every pair scoring >= threshold.
 
+    The score is gated by ``may_reach``: the optimizer may evaluate the score
+    filter inside the join ahead of the candidate conditions, and the gate
+    keeps the costly LCS off pairs the bounds already rule out.
+
     ``use_band=False`` keeps only pairs sharing a token: fewer candidates, and
     every pair scoring 100 is still found, but pairs without a shared token are
     missed.
     """
     pairs = candidate_pairs(terms.select("term").distinct(), catalog_names(catalog), threshold, use_band)
-    scored = with_token_set_score(pairs, "t_tokens", "n_tokens")
+    scored = with_token_set_score(pairs, "t_tokens", "n_tokens", gate=may_reach(threshold))
     return scored.where(F.col("score") >= F.lit(float(threshold))).select(
         "term", "food_normalized", "food_order", "score"
     )
