@@ -92,12 +92,15 @@ def may_reach(threshold: float) -> Column:
 PAIR_COLUMNS = ["term", "t_tokens", "t_len", "t_chars", "food_normalized", "food_order", "n_tokens", "n_len", "n_chars"]
 
 
-def candidate_pairs(terms: DataFrame, names: DataFrame, threshold: float, use_band: bool = True) -> DataFrame:
+def candidate_pairs(terms: DataFrame, names: DataFrame, threshold: float, blocking: str = "band") -> DataFrame:
     """Each (term, name) pair that may score >= ``threshold``, exactly once.
 
     ``terms`` holds distinct ``term`` values; ``names`` is ``catalog_names``.
     Besides the token and length rules of the module doc, a pair must pass
-    ``may_reach``.  Output columns: ``PAIR_COLUMNS``.
+    ``may_reach``.  With ``blocking="qgram"`` pairs without a shared token
+    must share a character 3-gram instead of only falling in the length band:
+    far fewer candidates, at the price of missing a few qualifying pairs.
+    Output columns: ``PAIR_COLUMNS``.
     """
     thr = float(threshold)
     t = _tokenized(terms.select("term"), "term", "t").where(F.col("t_len") > 0)
@@ -110,10 +113,9 @@ def candidate_pairs(terms: DataFrame, names: DataFrame, threshold: float, use_ba
         .where((F.col("token") == F.array_min(F.array_intersect("t_tokens", "n_tokens"))) & may_reach(thr))
         .select(*PAIR_COLUMNS)
     )
-    if not use_band:
-        return shared
-
-    if thr <= 0.0:
+    if blocking == "qgram":
+        band = _qgram_join(t, n).where(_char_bound_reaches(thr))
+    elif thr <= 0.0:
         # Every name is a candidate: no length bound exists.
         band = t.crossJoin(n)
     else:
@@ -136,11 +138,30 @@ def candidate_pairs(terms: DataFrame, names: DataFrame, threshold: float, use_ba
     return shared.unionByName(band)
 
 
+def _grams(s: Column) -> Column:
+    """Distinct character 3-grams of ``s`` (the whole string when shorter)."""
+    n = F.length(s)
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), n - F.lit(2)))
+    return F.array_sort(F.array_distinct(F.transform(starts, lambda i: F.substring(s, i, 3))))
+
+
+def _qgram_join(t: DataFrame, n: DataFrame) -> DataFrame:
+    """Pairs sharing a 3-gram of their token strings, each once (on its smallest shared gram)."""
+    tg = t.select("*", _grams(F.array_join("t_tokens", " ")).alias("t_grams"))
+    ng = n.select("*", _grams(F.array_join("n_tokens", " ")).alias("n_grams"))
+    joined = tg.select("*", F.explode("t_grams").alias("__g")).join(
+        ng.select("*", F.explode("n_grams").alias("__g")), "__g"
+    )
+    return joined.where(F.col("__g") == F.array_min(F.array_intersect("t_grams", "n_grams"))).drop(
+        "__g", "t_grams", "n_grams"
+    )
+
+
 def fuzzy_join(
     terms: DataFrame,
     catalog: DataFrame,
     threshold: float = DEFAULT_CONFIG.fuzzy_threshold,
-    use_band: bool = True,
+    blocking: str = "band",
 ) -> DataFrame:
     """(term, food_normalized, food_order, score) for every pair scoring >= threshold.
 
@@ -148,11 +169,11 @@ def fuzzy_join(
     filter inside the join ahead of the candidate conditions, and the gate
     keeps the costly LCS off pairs the bounds already rule out.
 
-    ``use_band=False`` keeps only pairs sharing a token: fewer candidates, and
-    every pair scoring 100 is still found, but pairs without a shared token are
-    missed.
+    ``blocking="qgram"`` gives the approximate join of ``candidate_pairs``:
+    every pair scoring 100 shares a token and is still found, and returned
+    scores are exact, but a few pairs without a shared 3-gram are missed.
     """
-    pairs = candidate_pairs(terms.select("term").distinct(), catalog_names(catalog), threshold, use_band)
+    pairs = candidate_pairs(terms.select("term").distinct(), catalog_names(catalog), threshold, blocking)
     scored = with_token_set_score(pairs, "t_tokens", "n_tokens", gate=may_reach(threshold))
     return scored.where(F.col("score") >= F.lit(float(threshold))).select(
         "term", "food_normalized", "food_order", "score"

@@ -268,7 +268,7 @@ def best_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_fuzzy_catalog_join(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     terms = _nutrition_terms(inp).select(F.col("expanded").alias("term")).distinct()
-    return fuzzy.fuzzy_join(terms, inp.catalog, inp.cfg.fuzzy_threshold, use_band=False)
+    return fuzzy.fuzzy_join(terms, inp.catalog, inp.cfg.fuzzy_threshold, blocking="qgram")
 
 
 def _lookup_rows(inp: Inputs) -> DataFrame:
