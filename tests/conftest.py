@@ -9,11 +9,16 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+import time
 
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+# Timestamps are compared as UTC wall-clock values.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
