@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from larder.config import DEFAULT_CONFIG
 from larder.functions.aliases import AliasLookup
+from larder.session import materialize
 
 RELATIONSHIP_TYPE = "map<string,struct<user_item:string,relation:string>>"
 
@@ -125,8 +126,13 @@ def explain_pairs(pairs: DataFrame, pantry_terms: DataFrame, terms: DataFrame) -
 def recommend(
     pantry_terms: DataFrame, terms: DataFrame, master: DataFrame, top_n: int = DEFAULT_CONFIG.top_n
 ) -> DataFrame:
-    """Ranked, explained recommendations per pantry."""
-    winners = top_recipes(coverage(pantry_terms, terms), top_n)
+    """Ranked, explained recommendations per pantry.
+
+    The winners (at most ``top_n`` rows per pantry) are materialized: both the
+    explanation step and the output read them, and coverage is the costly
+    join that should run once.
+    """
+    winners = materialize(top_recipes(coverage(pantry_terms, terms), top_n))
     explained = explain_pairs(winners, pantry_terms, terms)
     recipes = master.select("recipe_id", "title", "time", "instructions", "ingredients_list")
     out = winners.join(explained, ["pantry_id", "recipe_id"]).join(recipes, "recipe_id")
