@@ -32,16 +32,17 @@ from larder.session import materialize
 
 
 def tagged_characters(s: Column) -> Column:
-    """The characters of ``s`` as a set: the k-th copy of a character c becomes 'c' + k.
+    """The characters of ``s`` as a set of numbers: the k-th copy of a character
+    with code point c becomes c * 2**20 + k.
 
     The size of the intersection of two such sets is the number of characters
     the strings have in common counted with repeats, an upper bound of their
-    longest common subsequence.
+    longest common subsequence.  Numbers keep the per-pair intersection cheap.
     """
-    chars = F.regexp_extract_all(s, F.lit(r"(?s)(.)"), 1)
+    codes = F.transform(F.regexp_extract_all(s, F.lit(r"(?s)(.)"), 1), lambda c: F.ascii(c).cast("long"))
     return F.transform(
-        chars,
-        lambda c, i: F.concat(c, F.size(F.filter(F.slice(chars, 1, i), lambda x: x == c)).cast("string")),
+        codes,
+        lambda c, i: c * F.lit(1 << 20) + F.size(F.filter(F.slice(codes, 1, i), lambda x: x == c)),
     )
 
 
@@ -86,18 +87,21 @@ def may_reach(threshold: float) -> Column:
         F.size(F.array_except("n_tokens", "t_tokens")) == 0
     )
     r_i_reaches = F.lit(200.0) * li >= F.lit(thr) * (li + F.least("t_len", "n_len"))
-    return subset | r_i_reaches | _char_bound_reaches(thr)
+    # Pairs without a shared token (most candidates) skip the token-based tests.
+    return (F.arrays_overlap("t_tokens", "n_tokens") & (subset | r_i_reaches)) | _char_bound_reaches(thr)
 
 
 PAIR_COLUMNS = ["term", "t_tokens", "t_len", "t_chars", "food_normalized", "food_order", "n_tokens", "n_len", "n_chars"]
 
 
-def candidate_pairs(terms: DataFrame, names: DataFrame, threshold: float, blocking: str = "band") -> DataFrame:
+def candidate_pairs(
+    terms: DataFrame, names: DataFrame, threshold: float, blocking: str = "band", bounded: bool = True
+) -> DataFrame:
     """Each (term, name) pair that may score >= ``threshold``, exactly once.
 
     ``terms`` holds distinct ``term`` values; ``names`` is ``catalog_names``.
     Besides the token and length rules of the module doc, a pair must pass
-    ``may_reach``.  With ``blocking="qgram"`` pairs without a shared token
+    ``may_reach`` unless ``bounded`` is false (the caller then applies it).  With ``blocking="qgram"`` pairs without a shared token
     must share a character 3-gram instead of only falling in the length band:
     far fewer candidates, at the price of missing a few qualifying pairs.
     Output columns: ``PAIR_COLUMNS``.
@@ -110,11 +114,14 @@ def candidate_pairs(terms: DataFrame, names: DataFrame, threshold: float, blocki
     t_tok = t.select("*", F.explode("t_tokens").alias("token"))
     shared = (
         t_tok.join(n_tok, "token")
-        .where((F.col("token") == F.array_min(F.array_intersect("t_tokens", "n_tokens"))) & may_reach(thr))
+        .where(
+            (F.col("token") == F.array_min(F.array_intersect("t_tokens", "n_tokens")))
+            & (may_reach(thr) if bounded else F.lit(True))
+        )
         .select(*PAIR_COLUMNS)
     )
     if blocking == "qgram":
-        band = _qgram_join(t, n).where(_char_bound_reaches(thr))
+        band = _qgram_join(t, n).where(_char_bound_reaches(thr) if bounded else F.lit(True))
     elif thr <= 0.0:
         # Every name is a candidate: no length bound exists.
         band = t.crossJoin(n)
@@ -132,7 +139,7 @@ def candidate_pairs(terms: DataFrame, names: DataFrame, threshold: float, blocki
         )
         band = t_band.join(n, "n_len").where(
             (F.lit(thr) * F.greatest("t_len", "n_len") <= F.lit(200.0 - thr) * F.least("t_len", "n_len"))
-            & _char_bound_reaches(thr)
+            & (_char_bound_reaches(thr) if bounded else F.lit(True))
         )
     band = band.where(~F.arrays_overlap("t_tokens", "n_tokens")).select(*PAIR_COLUMNS)
     return shared.unionByName(band)
@@ -165,16 +172,17 @@ def fuzzy_join(
 ) -> DataFrame:
     """(term, food_normalized, food_order, score) for every pair scoring >= threshold.
 
-    The score is gated by ``may_reach``: the optimizer may evaluate the score
-    filter inside the join ahead of the candidate conditions, and the gate
-    keeps the costly LCS off pairs the bounds already rule out.
+    The pruned candidates are materialized before scoring.  They are few (the
+    bounds keep about one pair in seven hundred), and the boundary stops the
+    optimizer from pushing the score filter into the candidate join, where
+    the score would be computed for every pair of the length band.
 
     ``blocking="qgram"`` gives the approximate join of ``candidate_pairs``:
     every pair scoring 100 shares a token and is still found, and returned
     scores are exact, but a few pairs without a shared 3-gram are missed.
     """
-    pairs = candidate_pairs(terms.select("term").distinct(), catalog_names(catalog), threshold, blocking)
-    scored = with_token_set_score(pairs, "t_tokens", "n_tokens", gate=may_reach(threshold))
+    pairs = materialize(candidate_pairs(terms.select("term").distinct(), catalog_names(catalog), threshold, blocking))
+    scored = with_token_set_score(pairs, "t_tokens", "n_tokens")
     return scored.where(F.col("score") >= F.lit(float(threshold))).select(
         "term", "food_normalized", "food_order", "score"
     )

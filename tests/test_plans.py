@@ -30,7 +30,7 @@ def test_top_recipes_uses_group_limit(spark, small_dir):
 def test_fuzzy_join_broadcasts_catalog_without_cross_join(spark, small_dir):
     inp = Inputs(spark, small_dir)
     terms = inp.nutrition_items.select(F.col("item_norm").alias("term"))
-    plan = _plan(fuzzy.fuzzy_join(terms, inp.catalog))
+    plan = _plan(fuzzy.candidate_pairs(terms.distinct(), fuzzy.catalog_names(inp.catalog), 80.0))
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert not any(n in plan for n in PYTHON_NODES)
