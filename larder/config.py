@@ -98,6 +98,11 @@ class MatchConfig:
     max_alias_map_entries: int = 50_000
     # Largest dimension table (rows) given a broadcast hint.
     max_broadcast_rows: int = 500_000
+    # A recipe term holding more than this share of all list entries is hot:
+    # its join rows are spread over ``hot_term_buckets`` salted buckets.  At most
+    # 1 / share terms can be hot, which bounds the broadcast list of them.
+    hot_term_share: float = 0.01
+    hot_term_buckets: int = 32
     extra: dict = field(default_factory=dict)
 
 

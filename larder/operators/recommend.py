@@ -55,19 +55,81 @@ def recipe_terms(master: DataFrame, aliases: AliasLookup) -> DataFrame:
     return with_term.select(F.col("recipe_id"), F.col("pos").cast("int"), "ingredient", "term", "total")
 
 
-def match_rows(pantry_terms: DataFrame, terms: DataFrame) -> DataFrame:
+def hot_terms(
+    terms: DataFrame,
+    share: float = DEFAULT_CONFIG.hot_term_share,
+    max_buckets: int = DEFAULT_CONFIG.hot_term_buckets,
+) -> DataFrame:
+    """Recipe terms holding more than ``share`` of all list entries, with their bucket count.
+
+    At most 1 / share terms qualify, which bounds the broadcast list.  A term
+    gets one bucket per ``share`` of the entries it holds (at least 2, at most
+    ``max_buckets``), so a term held by a third of all entries is spread widely
+    while a barely hot one is copied little.  Counting is a partial
+    aggregation, combined inside each task before the shuffle.
+    """
+    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").alias("total"))
+    per_bucket = F.lit(float(share)) * F.col("total")
+    return materialize(
+        counts.crossJoin(F.broadcast(total))
+        .where(F.col("n") > per_bucket)
+        .select(
+            "term",
+            F.least(F.lit(max_buckets), F.greatest(F.lit(2), F.ceil(F.col("n") / per_bucket)))
+            .cast("int")
+            .alias("buckets"),
+        )
+    )
+
+
+def salted_term_join(
+    terms: DataFrame,
+    pantry_terms: DataFrame,
+    share: float = DEFAULT_CONFIG.hot_term_share,
+    max_buckets: int = DEFAULT_CONFIG.hot_term_buckets,
+) -> DataFrame:
+    """Equi-join of recipe entries to pantry words on the term, safe for hot terms.
+
+    Entries of a hot term are spread over its buckets by recipe id and the
+    pantry rows of that term are copied once per bucket, so no single task
+    receives all rows of a term; other terms keep bucket 0 and are not copied.
+    """
+    hot = F.broadcast(
+        hot_terms(terms, share, max_buckets).select(F.col("term").alias("__hot"), F.col("buckets").alias("__b"))
+    )
+    t = terms.join(hot, terms["term"] == hot["__hot"], "left").select(
+        *[terms[c] for c in terms.columns],
+        F.when(F.col("__b").isNotNull(), F.pmod(F.xxhash64("recipe_id"), F.col("__b")))
+        .otherwise(F.lit(0))
+        .cast("int")
+        .alias("__salt"),
+    )
+    p = pantry_terms.join(hot, pantry_terms["expanded"] == hot["__hot"], "left").select(
+        *[pantry_terms[c] for c in pantry_terms.columns],
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__b"), F.lit(1)) - F.lit(1))).alias("__salt"),
+    )
+    joined = t.join(p, (t["term"] == p["expanded"]) & (t["__salt"] == p["__salt"]))
+    return joined.drop(t["__salt"]).drop(p["__salt"])
+
+
+def match_rows(pantry_terms: DataFrame, terms: DataFrame, cfg=DEFAULT_CONFIG) -> DataFrame:
     """Every (pantry, recipe, pos) whose entry's term is an expanded word of the pantry."""
-    joined = terms.join(pantry_terms, terms["term"] == pantry_terms["expanded"])
+    joined = salted_term_join(terms, pantry_terms, cfg.hot_term_share, cfg.hot_term_buckets)
     return joined.select(
         "pantry_id", "recipe_id", "pos", F.col("ingredient").alias("entry"), "user_item", "relation", "total"
     )
 
 
-def coverage(pantry_terms: DataFrame, terms: DataFrame) -> DataFrame:
-    """matched, total and match_score per (pantry, recipe) with at least one match."""
+def coverage(pantry_terms: DataFrame, terms: DataFrame, cfg=DEFAULT_CONFIG) -> DataFrame:
+    """matched, total and match_score per (pantry, recipe) with at least one match.
+
+    Only keys and counts travel through the join; the count per pair is a
+    partial aggregation, so rows of one pair are combined before the shuffle.
+    """
     slim_terms = terms.select("term", "recipe_id", "total")
     slim_pantry = pantry_terms.select("pantry_id", "expanded")
-    joined = slim_terms.join(slim_pantry, slim_terms["term"] == slim_pantry["expanded"])
+    joined = salted_term_join(slim_terms, slim_pantry, cfg.hot_term_share, cfg.hot_term_buckets)
     counted = joined.groupBy("pantry_id", "recipe_id").agg(
         F.count(F.lit(1)).alias("matched"), F.max("total").alias("total")
     )

@@ -54,3 +54,16 @@ def test_approx_fuzzy_join_is_a_subset_with_all_perfect_pairs(spark, small_dir):
     perfect = {k for k in e if k[3] == 100.0}
     assert perfect <= set(a)
     assert sum(a.values()) >= 0.95 * sum(e.values())
+
+
+def test_salted_coverage_equals_unsalted(spark, small_dir):
+    from larder.config import MatchConfig
+    from larder.operators import recommend
+
+    inp = Inputs(spark, small_dir)
+    plain = recommend.coverage(inp.pantry_terms, inp.recipe_terms, MatchConfig(hot_term_share=1.0))
+    # A tiny share makes nearly every term hot, so most rows take the salted path.
+    salted = recommend.coverage(inp.pantry_terms, inp.recipe_terms, MatchConfig(hot_term_share=1e-6))
+    assert recommend.hot_terms(inp.recipe_terms, 1e-6).count() > 0
+    cols = ["pantry_id", "recipe_id", "matched", "total", "match_score"]
+    assert spark_rows(plain, cols) == spark_rows(salted, cols)
