@@ -99,8 +99,13 @@ def resolve(norms: DataFrame, catalog: DataFrame, families: DataFrame, lex: lexi
 
 
 def lookup_items(items: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Attach resolution results to item rows carrying ``item_norm``."""
-    return items.join(resolved, "item_norm", "left")
+    """Attach resolution results to item rows carrying ``item_norm``.
+
+    ``resolved`` has one row per distinct text, a vocabulary far smaller than
+    the item rows; it is broadcast when its row count allows, so the item rows
+    (skewed towards common words) are not shuffled by text.
+    """
+    return items.join(small_side(resolved), "item_norm", "left")
 
 
 def totals(rows: DataFrame, keys: list[str], all_keys: DataFrame) -> DataFrame:

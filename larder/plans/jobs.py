@@ -14,7 +14,7 @@ from larder.config import NUTRIENTS
 from larder.operators import catalog as catalog_ops
 from larder.operators import fuzzy, lexicon, nutrition, pantry, prepare, recommend
 from larder.plans.inputs import Inputs
-from larder.session import new_table_path
+from larder.session import materialize, new_table_path
 from larder.sources.master_table import MasterTable
 
 # Recipe preparation -----------------------------------------------------------
@@ -302,7 +302,7 @@ def pantry_item_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def _recipe_nutrition(inp: Inputs) -> DataFrame:
     entries = inp.recipe_entry_norms()
     resolved = nutrition.resolve(entries.select("item_norm"), inp.catalog, inp.families, inp.lexicon)
-    rows = entries.join(resolved, "item_norm", "left")
+    rows = nutrition.lookup_items(entries, materialize(resolved))
     recipes = inp.current_master.select("recipe_id", F.size("ingredients_list").cast("int").alias("entries"))
     out = nutrition.totals(rows, ["recipe_id"], recipes)
     return out.select(
