@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from larder.config import DEFAULT_CONFIG
 from larder.functions.aliases import AliasLookup
+from larder.operators.dimension import fits
 from larder.session import materialize
 
 RELATIONSHIP_TYPE = "map<string,struct<user_item:string,relation:string>>"
@@ -88,13 +89,20 @@ def salted_term_join(
     pantry_terms: DataFrame,
     share: float = DEFAULT_CONFIG.hot_term_share,
     max_buckets: int = DEFAULT_CONFIG.hot_term_buckets,
+    max_broadcast_rows: int = DEFAULT_CONFIG.max_broadcast_rows,
 ) -> DataFrame:
     """Equi-join of recipe entries to pantry words on the term, safe for hot terms.
 
-    Entries of a hot term are spread over its buckets by recipe id and the
-    pantry rows of that term are copied once per bucket, so no single task
-    receives all rows of a term; other terms keep bucket 0 and are not copied.
+    When the pantry side passes the broadcast size check it is broadcast: the
+    recipe entries then stay where they are and a hot term costs no single
+    task more than its share of the input.  Otherwise both sides are
+    shuffled by term, and entries of a hot term are spread over its buckets
+    by recipe id while the pantry rows of that term are copied once per
+    bucket, so no single task receives all rows of a term; other terms keep
+    bucket 0 and are not copied.
     """
+    if fits(pantry_terms, max_broadcast_rows):
+        return terms.join(F.broadcast(pantry_terms), terms["term"] == pantry_terms["expanded"])
     hot = F.broadcast(
         hot_terms(terms, share, max_buckets).select(F.col("term").alias("__hot"), F.col("buckets").alias("__b"))
     )
@@ -115,7 +123,7 @@ def salted_term_join(
 
 def match_rows(pantry_terms: DataFrame, terms: DataFrame, cfg=DEFAULT_CONFIG) -> DataFrame:
     """Every (pantry, recipe, pos) whose entry's term is an expanded word of the pantry."""
-    joined = salted_term_join(terms, pantry_terms, cfg.hot_term_share, cfg.hot_term_buckets)
+    joined = salted_term_join(terms, pantry_terms, cfg.hot_term_share, cfg.hot_term_buckets, cfg.max_broadcast_rows)
     return joined.select(
         "pantry_id", "recipe_id", "pos", F.col("ingredient").alias("entry"), "user_item", "relation", "total"
     )
@@ -129,7 +137,9 @@ def coverage(pantry_terms: DataFrame, terms: DataFrame, cfg=DEFAULT_CONFIG) -> D
     """
     slim_terms = terms.select("term", "recipe_id", "total")
     slim_pantry = pantry_terms.select("pantry_id", "expanded")
-    joined = salted_term_join(slim_terms, slim_pantry, cfg.hot_term_share, cfg.hot_term_buckets)
+    joined = salted_term_join(
+        slim_terms, slim_pantry, cfg.hot_term_share, cfg.hot_term_buckets, cfg.max_broadcast_rows
+    )
     counted = joined.groupBy("pantry_id", "recipe_id").agg(
         F.count(F.lit(1)).alias("matched"), F.max("total").alias("total")
     )

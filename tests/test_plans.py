@@ -62,8 +62,11 @@ def test_salted_coverage_equals_unsalted(spark, small_dir):
 
     inp = Inputs(spark, small_dir)
     plain = recommend.coverage(inp.pantry_terms, inp.recipe_terms, MatchConfig(hot_term_share=1.0))
-    # A tiny share makes nearly every term hot, so most rows take the salted path.
-    salted = recommend.coverage(inp.pantry_terms, inp.recipe_terms, MatchConfig(hot_term_share=1e-6))
+    # A broadcast limit of 0 rows forces the shuffled join, and a tiny share
+    # makes nearly every term hot, so most rows take the salted path.
+    salted = recommend.coverage(
+        inp.pantry_terms, inp.recipe_terms, MatchConfig(hot_term_share=1e-6, max_broadcast_rows=0)
+    )
     assert recommend.hot_terms(inp.recipe_terms, 1e-6).count() > 0
     cols = ["pantry_id", "recipe_id", "matched", "total", "match_score"]
     assert spark_rows(plain, cols) == spark_rows(salted, cols)
