@@ -16,9 +16,10 @@ import pyarrow.parquet as pq
 import pytest
 from helpers import spark_rows
 
-from larder.plans import jobs, streams
+from larder.plans import jobs
 from larder.plans.inputs import Inputs
 from larder.sources.master_table import MasterTable
+from larder.streaming import jobs as streams
 
 
 def _write_shards(src: str, out_dir: str, name: str, order: str, parts: int, repeat_previous: bool = False):
