@@ -8,12 +8,14 @@ some rows of earlier shards, as repeated deliveries would.
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from conftest import data_root
 from helpers import spark_rows
 
 from larder.plans import jobs
@@ -49,10 +51,13 @@ def _run_in_two_parts(start, landing, names):
     start().awaitTermination()
 
 
-@pytest.fixture(scope="module")
-def folders(small_dir):
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folders(request):
+    data_dir = f"{data_root()}/{request.param}"
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"{data_dir} is missing")
     root = tempfile.mkdtemp(prefix="larder-stream-")
-    return small_dir, root
+    return data_dir, root
 
 
 def test_stream_prepare_master_equals_upsert(spark, folders):
