@@ -188,23 +188,6 @@ def fuzzy_join(
     )
 
 
-def score_all(terms: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every (term, catalog name) pair with its score.
-
-    Meant for the few terms that no pruned search settles (see
-    ``best_overall``); the catalog side is the broadcast dimension table.
-    """
-    pairs = candidate_pairs(terms.select("term").distinct(), catalog_names(catalog), 0.0)
-    empty_terms = terms.select("term").distinct().where(F.size(split_tokens(F.col("term"))) == 0)
-    names = small_side(catalog.select("food_normalized", "food_order"))
-    scored = with_token_set_score(pairs, "t_tokens", "n_tokens").select("term", "food_normalized", "food_order", "score")
-    # Terms without tokens, and names without tokens, score 0 with everything.
-    zero_names = catalog_names(catalog).where(F.col("n_len") == 0).select("food_normalized", "food_order")
-    tokened_terms = _tokenized(terms.select("term").distinct(), "term", "t").where(F.col("t_len") > 0).select("term")
-    zeros = empty_terms.crossJoin(names).unionByName(tokened_terms.crossJoin(small_side(zero_names)))
-    return scored.unionByName(zeros.select("term", "food_normalized", "food_order", F.lit(0.0).alias("score")))
-
-
 def best_matches(expansions: DataFrame, matches: DataFrame) -> DataFrame:
     """Per source term: best pair by score, then priority, then term, then food_order.
 
@@ -235,6 +218,31 @@ def best_matches(expansions: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def _characters(s: Column) -> Column:
+    """Distinct characters of ``s`` (the joining space included), sorted."""
+    return F.array_sort(F.array_distinct(F.regexp_extract_all(s, F.lit(r"(?s)(.)"), 1)))
+
+
+def positive_pairs(terms: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every (term, name) pair with a score above 0, scored, each once.
+
+    A pair scores above 0 only if its token strings share a character (a
+    shared token or an LCS of at least one), so an equi-join on shared
+    characters finds all of them; a pair is kept on its smallest shared
+    character.
+    """
+    t = _tokenized(terms.select("term").distinct(), "term", "t").where(F.col("t_len") > 0)
+    t = t.select("*", _characters(F.array_join("t_tokens", " ")).alias("t_chs"))
+    n = catalog_names(catalog).where(F.col("n_len") > 0)
+    n = small_side(n.select("*", _characters(F.array_join("n_tokens", " ")).alias("n_chs")))
+    joined = t.select("*", F.explode("t_chs").alias("__c")).join(n.select("*", F.explode("n_chs").alias("__c")), "__c")
+    pairs = materialize(
+        joined.where(F.col("__c") == F.array_min(F.array_intersect("t_chs", "n_chs"))).select(*PAIR_COLUMNS)
+    )
+    scored = with_token_set_score(pairs, "t_tokens", "n_tokens")
+    return scored.where(F.col("score") > F.lit(0.0)).select("term", "food_normalized", "food_order", "score")
+
+
 def best_overall(
     expansions: DataFrame, catalog: DataFrame, thresholds: tuple[float, ...] = (80.0, 40.0)
 ) -> DataFrame:
@@ -242,10 +250,12 @@ def best_overall(
 
     A search pruned at threshold ``t`` finds every pair scoring ``t`` or more,
     so a source term with any candidate there has its overall best among
-    them.  Thresholds are tried from high to low on the terms still open; only
-    the terms left after the lowest one (no name scores even that much) are
-    scored against the whole catalog.  Each level's winners are materialized,
-    since the next level reads them to find the terms still open.
+    them.  Thresholds are tried from high to low on the terms still open.
+    The terms left after the lowest one take their best positive pair
+    (``positive_pairs``); terms without one score 0 with every name, so the
+    ties decide: the original term itself and the catalog's first row.
+    Each level's winners are materialized, since the next level reads them to
+    find the terms still open.
     """
     expansions = materialize(expansions)
     open_terms = expansions.select("term").distinct()
@@ -258,7 +268,18 @@ def best_overall(
         open_terms = materialize(open_terms.join(best.select(F.col("item_norm").alias("term")), "term", "left_anti"))
     exp = expansions.join(open_terms, "term", "left_semi")
     words = exp.select(F.col("expanded").alias("term")).distinct()
-    found.append(best_matches(exp, score_all(words, catalog)))
+    positive = materialize(best_matches(exp, positive_pairs(words, catalog)))
+    found.append(positive)
+    first = catalog.select(F.min(F.struct("food_order", "food_normalized")).alias("f")).scalar()
+    zero = open_terms.join(positive.select(F.col("item_norm").alias("term")), "term", "left_anti").select(
+        F.col("term").alias("item_norm"),
+        F.col("term"),
+        F.lit("original").alias("relation"),
+        first["food_normalized"].alias("food_normalized"),
+        first["food_order"].alias("food_order"),
+        F.lit(0.0).alias("score"),
+    )
+    found.append(zero.where(F.col("food_order").isNotNull()))
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)

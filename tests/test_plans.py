@@ -5,6 +5,7 @@ from __future__ import annotations
 from helpers import spark_rows
 from pyspark.sql import functions as F
 
+from larder.functions import similarity
 from larder.operators import fuzzy
 from larder.plans import jobs
 from larder.plans.inputs import Inputs
@@ -40,7 +41,11 @@ def test_pruned_fuzzy_join_equals_exhaustive_scoring(spark, small_dir):
     inp = Inputs(spark, small_dir)
     terms = jobs._nutrition_terms(inp).select(F.col("expanded").alias("term")).distinct()
     pruned = fuzzy.fuzzy_join(terms, inp.catalog, 80.0)
-    everything = fuzzy.score_all(terms, inp.catalog).where(F.col("score") >= 80.0)
+    # Exhaustive side: every term against every name, scored without pruning.
+    names = inp.catalog.select("food_normalized", "food_order")
+    everything = similarity.token_set_score(terms.crossJoin(names), "term", "food_normalized").where(
+        F.col("score") >= 80.0
+    )
     cols = ["term", "food_normalized", "food_order", "score"]
     assert spark_rows(pruned, cols) == spark_rows(everything, cols)
 
