@@ -1,0 +1,36 @@
+"""Connected components of a graph of links, by alternating stars."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from larder.session import materialize
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Smallest id that each linked id can reach.
+
+    ``links`` has two columns of ids; direction, repeats and links to itself do not matter. Returns
+    ``id`` and ``component`` for every id that is linked with another one. In each round every id
+    passes the smallest id it knows on to its neighbours, larger ones first and then smaller ones,
+    which ends after a number of rounds that grows with the logarithm of the longest path. Hubs are
+    safe: smallest neighbours are combined before the shuffle, and joins may be split.
+    """
+    a, b = (F.col(name) for name in links.columns)
+    edges = materialize(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct())
+    state = None
+    while True:
+        both = edges.union(edges.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("w"), F.least("u", "m").alias("m"))
+        larger = both.where("v > u").join(least, F.col("u") == F.col("w"))
+        stars = larger.select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = stars.groupBy("u").agg(F.min("v").alias("m"))
+        lower = stars.join(least.withColumnRenamed("u", "w"), F.col("u") == F.col("w")).where("v > m")
+        edges = materialize(lower.select(F.col("v").alias("u"), F.col("m").alias("v")).union(least).distinct())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
+                edges.select("v", "v").distinct()
+            )
+        state = now
