@@ -115,6 +115,21 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
+def _predicted(model: LanguageModel, batch: pa.RecordBatch) -> tuple[list[str], np.ndarray]:
+    """Language and score of each row of a batch with the columns ``text`` and ``_letters``."""
+    names = np.array([*model.languages, UNDETERMINED], object)
+    data, offsets = utf8(batch.column("text"))
+    best = np.full(len(batch), len(names) - 1)
+    sure = np.zeros(len(batch))
+    for i, j in runs(offsets) if model.languages else ():
+        scores = model.scores(presence(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]))
+        best[i:j] = scores.argmax(axis=1)
+        sure[i:j] = np.clip((scores.max(axis=1) + 1) / 2, 0, 1)
+    known = batch.column("_letters").to_numpy(zero_copy_only=False).astype(bool)
+    best[~known], sure[~known] = len(names) - 1, 0
+    return names[best].tolist(), sure
+
+
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Predicted language of every text.
 
@@ -124,22 +139,23 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
-            data, offsets = utf8(batch.column("text"))
-            best = np.full(len(batch), len(names) - 1)
-            sure = np.zeros(len(batch))
-            for i, j in runs(offsets) if model.languages else ():
-                found = presence(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
-                scores = model.scores(found)
-                best[i:j] = scores.argmax(axis=1)
-                sure[i:j] = np.clip((scores.max(axis=1) + 1) / 2, 0, 1)
-            known = batch.column("letters").to_numpy(zero_copy_only=False).astype(bool)
-            best[~known], sure[~known] = len(names) - 1, 0
+            names, sure = _predicted(model, batch)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names[best].tolist(), pa.string()), pa.array(sure)],
-                names=["doc_id", "lang_pred", "score"],
+                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(sure)], names=["doc_id", "lang_pred", "score"]
             )
 
-    rows = documents.select("doc_id", "text", has_letter(F.col("text")).alias("letters"))
+    rows = documents.select("doc_id", "text", has_letter(F.col("text")).alias("_letters"))
     return rows.mapInArrow(score, "doc_id long, lang_pred string, score double")
+
+
+def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents, with all their columns, whose language the model can tell."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            told = pa.array([name != UNDETERMINED for name in _predicted(model, batch)[0]], pa.bool_())
+            yield batch.filter(told).select(columns)
+
+    columns = documents.columns
+    return documents.withColumn("_letters", has_letter(F.col("text"))).mapInArrow(keep, documents.schema)

@@ -77,7 +77,7 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     while len(todo):
         high, low = found[todo] >> half[todo], found[todo] & mask[todo]
         for turn in range(4):
-            scrambled = mixed(low + key[todo] * np.uint64(4) + np.uint64(turn + 1) * np.uint64(0xD1B54A32D192ED03))
+            scrambled = mixed(low + key[todo] * np.uint64(4) + np.uint64((turn + 1) * 0xD1B54A32D192ED03 % 2**64))
             high, low = low, high ^ (scrambled & mask[todo])
         found[todo] = (high << half[todo]) | low
         todo = todo[found[todo] >= size[todo].astype(np.uint64)]
