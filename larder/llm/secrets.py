@@ -84,15 +84,16 @@ def step_counts(texts: DataFrame) -> DataFrame:
 def train(documents: DataFrame, sample: int = 20_000) -> np.ndarray:
     """Log ratio of random over ordinary probability for each character after another.
 
-    Strings come from about ``sample`` documents chosen by a hash of their ids. Unseen steps have
-    equal chances in both models, so without any secret in the sample random means uniform.
+    Strings come from about ``sample`` documents chosen by a hash of their ids. Without any secret
+    among them, random means uniform. A step that ordinary strings show only once does not count as
+    ordinary, since it may come from the very secret that no pattern found.
     """
     share = min(1.0, sample / max(documents.count(), 1))
     drawn = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
     counts = step_counts(drawn).toArrow()
     table = np.ones((2, _WIDTH * _WIDTH)) * np.array([[1.0], [0.05]])
     for kind, name in enumerate(("random", "ordinary")):
-        table[kind, counts["step"].to_numpy()] += counts[name].to_numpy()
+        table[kind, counts["step"].to_numpy()] += np.maximum(counts[name].to_numpy() - kind, 0)
     table = table.reshape(2, _WIDTH, _WIDTH)
     chance = np.log(table / table.sum(axis=2, keepdims=True))
     return (chance[0] - chance[1]).ravel()
