@@ -117,8 +117,3 @@ def token_set_score(df: DataFrame, a: str, b: str, out: str = "score") -> DataFr
     """Add ``out``, the token-set similarity of string columns ``a`` and ``b``."""
     staged = df.select("*", split_tokens(F.col(a)).alias("__ta"), split_tokens(F.col(b)).alias("__tb"))
     return with_token_set_score(staged, "__ta", "__tb", out).drop("__ta", "__tb")
-
-
-def token_string_length(tokens: Column) -> Column:
-    """Length of the sorted distinct tokens joined by single spaces."""
-    return F.length(F.array_join(tokens, " "))

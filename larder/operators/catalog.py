@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -10,6 +12,7 @@ from larder.config import NUTRIENT_SOURCES, NUTRIENTS
 from larder.functions import text
 from larder.functions.aliases import AliasLookup
 from larder.functions.numeric import round2
+from larder.session import materialize
 
 
 def clean_header(name: str) -> str:
@@ -40,12 +43,13 @@ def with_clean_headers(catalog: DataFrame) -> DataFrame:
 
 
 def nutrient_columns(catalog: DataFrame) -> list:
-    """The nine measures under short names, rounded; an absent column gives 0."""
+    """The nine measures under short names, rounded; NaN is null, an absent column gives 0."""
     present = set(catalog.columns)
     cols = []
     for name, src in NUTRIENT_SOURCES:
         if src in present:
-            cols.append(round2(F.col(src).cast("double")).alias(name))
+            value = F.col(src).cast("double")
+            cols.append(round2(F.when(~F.isnan(value), value)).alias(name))
         else:
             cols.append(F.lit(0.0).alias(name))
     return cols
@@ -87,31 +91,27 @@ def plural_rule(catalog: DataFrame, aliases: AliasLookup) -> DataFrame:
     return base.select("food_order", "base", text.strip_plural(F.col("base")).alias("singular"))
 
 
-def canonical_fixpoint(catalog: DataFrame, aliases: AliasLookup, max_rounds: int = 10_000) -> DataFrame:
+def canonical_fixpoint(catalog: DataFrame, aliases: AliasLookup) -> DataFrame:
     """Apply the canonical form until it no longer changes; count changing passes.
 
     Each round transforms only the rows still changing and is checkpointed; the
-    loop length is the largest number of passes, not the data size.
+    loop length is the largest number of passes, not the data size.  Aliases
+    that lead back to an earlier value have no end, which raises an error.
     """
-    named = catalog.where(F.col("food_normalized").isNotNull()).select(
-        "food_order", F.col("food_normalized").alias("value"), F.lit(0).alias("passes")
+    moving = catalog.where(F.col("food_normalized").isNotNull()).select(
+        "food_order", F.col("food_normalized").alias("value"), F.array().cast("array<string>").alias("earlier")
     )
-    step = aliases.with_canonical(named, "value", "next")
-    done_parts = []
-    active = step
-    rounds = 0
-    while rounds < max_rounds:
-        rounds += 1
-        active = active.checkpoint()
-        finished = active.where(F.col("next") == F.col("value"))
-        done_parts.append(finished.select("food_order", F.col("value").alias("fixpoint"), "passes"))
-        moving = active.where(F.col("next") != F.col("value")).select(
-            "food_order", F.col("next").alias("value"), (F.col("passes") + 1).alias("passes")
+    done = []
+    while True:
+        active = materialize(aliases.with_canonical(moving, "value", "next"))
+        ended = F.col("next") == F.col("value")
+        done.append(active.where(ended).select("food_order", F.col("value").alias("fixpoint"), F.size("earlier").alias("passes")))
+        going = active.where(~ended)
+        loop = going.where(F.array_contains("earlier", F.col("next"))).select("value", "next").first()
+        if loop:
+            raise ValueError(f"aliases lead in a circle: {loop['value']!r} becomes {loop['next']!r} again")
+        if going.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        moving = going.select(
+            "food_order", F.col("next").alias("value"), F.array_append("earlier", F.col("value")).alias("earlier")
         )
-        if moving.isEmpty():
-            break
-        active = aliases.with_canonical(moving, "value", "next")
-    out = done_parts[0]
-    for p in done_parts[1:]:
-        out = out.unionByName(p)
-    return out.select("food_order", "fixpoint", F.col("passes").cast("int"))

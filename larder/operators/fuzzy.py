@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.config import DEFAULT_CONFIG
-from larder.functions.similarity import token_string_length, with_token_set_score
+from larder.functions.similarity import with_token_set_score
 from larder.functions.text import split_tokens
 from larder.operators.dimension import small_side
 from larder.session import materialize

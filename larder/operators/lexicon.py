@@ -11,11 +11,13 @@ strongest relation that yields it.  Each distinct term is expanded once.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.config import DEFAULT_CONFIG, MatchConfig
+from larder.session import materialize
 
 
 @dataclass
@@ -95,9 +97,9 @@ def expand_hypernyms(term_senses: DataFrame, lex: Lexicon) -> DataFrame:
     return _related(term_senses, lex, "parents").withColumnRenamed("word", "hypernym")
 
 
-def relation_of(priority_col) -> F.Column:
+def relation_of(priority_col: Column, cfg: MatchConfig) -> Column:
     expr = None
-    for name, prio in DEFAULT_CONFIG.relation_priority:
+    for name, prio in cfg.relation_priority:
         cond = priority_col == F.lit(prio)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
@@ -121,44 +123,28 @@ def expand_terms(terms: DataFrame, lex: Lexicon) -> DataFrame:
     return best.select(
         "term",
         F.col("word").alias("expanded"),
-        relation_of(F.col("priority")).alias("relation"),
+        relation_of(F.col("priority"), lex.cfg).alias("relation"),
         F.col("priority").cast("int").alias("priority"),
     )
 
 
-def ancestor_closure(term_senses: DataFrame, lex: Lexicon, max_rounds: int = 10_000) -> DataFrame:
+def ancestor_closure(term_senses: DataFrame, lex: Lexicon) -> DataFrame:
     """All is-a ancestors of each term's senses with the fewest steps.
 
     Breadth-first: each round joins the newest frontier to the parent links and
     keeps pairs not reached before.  The loop ends when a round adds nothing;
-    its length is the depth of the graph, not the data size.  Each round's
-    result is checkpointed to keep the plan short.
+    its length is the depth of the graph, not the data size.  Each round's new
+    pairs are checkpointed once.
     """
-    links = lex.is_a()
-    frontier = (
-        term_senses.select("term", F.col("synset_id").alias("node"))
-        .join(links.withColumnRenamed("child_id", "node"), "node")
-        .select("term", F.col("parent_id").alias("ancestor_id"))
-        .distinct()
-        .withColumn("depth", F.lit(1))
-    )
-    reached = frontier.checkpoint()
-    frontier = reached
-    depth = 1
-    while depth < max_rounds:
-        depth += 1
-        step = (
-            frontier.select("term", F.col("ancestor_id").alias("node"))
-            .join(links.withColumnRenamed("child_id", "node"), "node")
-            .select("term", F.col("parent_id").alias("ancestor_id"))
-            .distinct()
-        )
-        new = step.join(reached.select("term", "ancestor_id"), ["term", "ancestor_id"], "left_anti").withColumn(
-            "depth", F.lit(depth)
-        )
-        new = new.checkpoint()
+    parents = lex.is_a().withColumnRenamed("child_id", "node")
+    frontier = term_senses.select("term", F.col("synset_id").alias("node"))
+    rounds: list[DataFrame] = []
+    while True:
+        new = frontier.join(parents, "node").select("term", F.col("parent_id").alias("ancestor_id")).distinct()
+        for reached in rounds:
+            new = new.join(reached.select("term", "ancestor_id"), ["term", "ancestor_id"], "left_anti")
+        new = materialize(new.withColumn("depth", F.lit(len(rounds) + 1)))
+        rounds.append(new)
         if new.isEmpty():
-            break
-        reached = reached.unionByName(new).checkpoint()
-        frontier = new
-    return reached.select("term", "ancestor_id", F.col("depth").cast("int").alias("depth"))
+            return reduce(DataFrame.unionByName, rounds)
+        frontier = new.select("term", F.col("ancestor_id").alias("node"))

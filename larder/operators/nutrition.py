@@ -126,6 +126,3 @@ def totals(rows: DataFrame, keys: list[str], all_keys: DataFrame) -> DataFrame:
         F.coalesce(F.col("matched_items"), F.lit(0)).cast("bigint").alias("matched_items"),
         *[F.when(F.col("matched_items").isNull(), F.lit(0.0)).otherwise(F.col(n)).alias(n) for n in NUTRIENTS],
     )
-
-
-DEFAULT_THRESHOLD = DEFAULT_CONFIG.fuzzy_threshold

@@ -41,7 +41,7 @@ def upsert_master_recipes(spark: SparkSession, data_dir: str, table_path: str |
     """Merge the raw table into a master table keyed by recipe id and read it back."""
     inp = Inputs(spark, data_dir)
     table = MasterTable(spark, table_path or new_table_path(spark, "master-upsert"))
-    table.merge(inp.raw, batch_id=0)
+    table.merge(inp.raw)
     return table.master(inp.aliases)
 
 

@@ -10,9 +10,9 @@ cells and NA markers become null, as a pandas reader would make them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 # Cell texts a pandas CSV reader turns into missing values by default.
 NA_MARKERS = (
@@ -44,6 +44,13 @@ def _header(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
+def _whole_number(c: Column, kind: DataType) -> Column:
+    """Integer cells; other programs write 30 as 30.0 when the column has a missing value."""
+    number = c.cast("decimal(38,6)")
+    broken = F.raise_error(F.concat(F.lit("not a whole number: "), c)).cast(kind)
+    return F.when(c.isNull() | (number == F.floor(number)), number.cast(kind)).otherwise(broken)
+
+
 def _to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     cols = []
     present = set(df.columns)
@@ -51,7 +58,8 @@ def _to_schema(df: DataFrame, schema: StructType) -> DataFrame:
         if f.name in present:
             c = F.col(f"`{f.name}`")
             c = F.when(~c.isin(*NA_MARKERS), c)
-            cols.append(c.cast(f.dataType).alias(f.name) if f.dataType != StringType() else c.alias(f.name))
+            whole = isinstance(f.dataType, IntegralType)
+            cols.append((_whole_number(c, f.dataType) if whole else c.cast(f.dataType)).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)

@@ -6,11 +6,13 @@ partitions, which is the same rule a single merge applies; the rule is a
 maximum over a total order, so the result does not depend on batch order, and
 replaying a batch (same ``batch_id``) overwrites its own partition only.  A
 version that is too slow is kept in the table as a tombstone and hides the
-recipe on read.  ``compact`` folds all partitions into one.
+recipe on read.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,14 @@ class MasterTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def merge(self, raw_rows: DataFrame, batch_id: int) -> None:
-        """Upsert a batch of raw rows: newer versions replace, new ids insert."""
+    def merge(self, raw_rows: DataFrame, batch_id: int | None = None) -> None:
+        """Upsert a batch of raw rows: newer versions replace, new ids insert.
+
+        A stream names its batches, so that a replay overwrites its own partition.  Without a
+        ``batch_id`` the rows get a new partition; negative numbers keep it apart from streams.
+        """
+        if batch_id is None:
+            batch_id = -time.time_ns()
         winners = prepare.current_versions(raw_rows).withColumn("batch", F.lit(int(batch_id)).cast("long"))
         (
             winners.write.mode("overwrite")
@@ -41,10 +49,3 @@ class MasterTable:
     def master(self, aliases: AliasLookup, max_minutes: int | None = None) -> DataFrame:
         limit = aliases.cfg.max_minutes if max_minutes is None else max_minutes
         return prepare.build_master(prepare.filter_max_minutes(self.state(), limit), aliases, keep=["ingested_at"])
-
-    def compact(self, batch_id: int) -> None:
-        """Rewrite all partitions as one partition ``batch_id`` (a new folder)."""
-        state = self.state().withColumn("batch", F.lit(int(batch_id)).cast("long"))
-        target = f"{self.path}-compact-{batch_id}"
-        state.write.mode("overwrite").partitionBy("batch").parquet(target)
-        self.path = target

@@ -83,12 +83,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def shard_glob(data_dir: str, name: str) -> str:
-    """Glob of every Parquet shard of table ``name`` in ``data_dir`` (``name*.parquet``).
+    """Glob of the files that ``read_table`` reads, for file streams.
 
-    File streams take a folder or a glob; a landing folder may hold the table
-    as one file or as many shards.
+    A stream takes a folder or a glob, never the path of one file, and a table may be either.
     """
-    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:

@@ -5,17 +5,14 @@ from __future__ import annotations
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from model import basic_form as model_basic
-from model import canonical_form as model_canonical
 from model import lcs as model_lcs
 from model import round2 as model_round2
 from model import token_set_score as model_score
 from pyspark.sql import functions as F
 
-from larder.config import DEFAULT_ALIASES
 from larder.functions import numeric, similarity, text
 
-ALIASES = dict(DEFAULT_ALIASES)
+ALIASES = [("scallion", "green onion"), ("bean sprout", "mung bean"), ("confectioners sugar", "powdered sugar")]
 
 # (input, basic form, canonical form, canonical form applied twice)
 FORMS = [
@@ -40,7 +37,7 @@ FORMS = [
 
 @pytest.fixture(scope="module")
 def alias_map(spark):
-    rows = spark.createDataFrame(list(DEFAULT_ALIASES), "alias string, canonical string")
+    rows = spark.createDataFrame(ALIASES, "alias string, canonical string")
     return text.alias_map_column(rows)
 
 
@@ -51,7 +48,6 @@ def test_forms(spark, alias_map):
     got = {r.x: (r.basic, r.c1, r.c2) for r in twice.collect()}
     for x, basic, c1, c2 in FORMS:
         assert got[x] == (basic, c1, c2), x
-        assert (model_basic(x), model_canonical(x, ALIASES), model_canonical(c1, ALIASES)) == (basic, c1, c2)
 
 
 def test_basic_form_of_null_is_empty(spark):

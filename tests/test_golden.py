@@ -14,12 +14,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from larder.config import DEFAULT_ALIASES, DEFAULT_FAMILIES
 from larder.plans import jobs
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
+ALIASES = [("scallion", "green onion"), ("spring onion", "green onion"), ("cilantro", "coriander"), ("confectioners sugar", "powdered sugar")]
+FAMILIES = [("dairy", ("milk", "cheese", "butter")), ("eggs", ("egg",))]
+
+
 def _raw_rows():
     shard_a = [
         ("Fresh Tomato Salad", 1, 10, "['toss']", "['fresh tomato', 'scallions', 'olive oil']"),
@@ -89,11 +92,11 @@ def folder():
     write(
         "ingredient_families",
         [{"family": f, "family_order": i + 1, "member": m, "member_order": j + 1}
-         for i, (f, members) in enumerate(DEFAULT_FAMILIES) for j, m in enumerate(members)],
+         for i, (f, members) in enumerate(FAMILIES) for j, m in enumerate(members)],
         pa.schema([("family", pa.string()), ("family_order", pa.int32()), ("member", pa.string()),
                    ("member_order", pa.int32())]),
     )
-    write("ingredient_aliases", [{"alias": a, "canonical": c} for a, c in DEFAULT_ALIASES],
+    write("ingredient_aliases", [{"alias": a, "canonical": c} for a, c in ALIASES],
           pa.schema([("alias", pa.string()), ("canonical", pa.string())]))
     pantries = ["Tomato, spring onions, eggs, cheese", "cheese, cheddar, milk", "watercress,", "aubergine, quinoa",
                 "xyz", "scallion, milk"]
