@@ -165,7 +165,8 @@ def mix(
         (F.greatest("start", F.col("block") * block_words) - F.col("start")).alias("first"),
         (F.least("stop", (F.col("block") + 1) * block_words) - F.col("start")).alias("end"),
     )
-    pieces = pieces.join(drawn, ["part", "block"]).select("doc_id", "turn", "shard", "first", "end")
+    # The draws grow with the corpus although the table they come from is small, which misleads the planner.
+    pieces = pieces.join(drawn.hint("merge"), ["part", "block"]).select("doc_id", "turn", "shard", "first", "end")
     taken = pieces.groupBy("doc_id").agg(F.sum(F.col("end") - F.col("first")).alias("taken"))
     mixed_rows = rows.join(taken, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
