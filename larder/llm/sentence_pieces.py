@@ -32,7 +32,7 @@ _LEAD = "\ue000"  # a character of no vocabulary; the library puts its own leadi
 class PieceModel:
     """Pieces, scores and joins read from a model, with the cuts encoded so far."""
 
-    def __init__(self, model: bytes, most_cuts: int = 600_000) -> None:
+    def __init__(self, model: bytes, most_cuts: int = 250_000) -> None:
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._lead = self.library.encode(_LEAD)
         size = len(self.library)
@@ -245,7 +245,7 @@ def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
             held.value["model"] = PieceModel(model)
         for batch in batches:
             offsets = utf8(batch.column("text"))[1]
-            for i, j in runs(offsets, 4 << 20):
+            for i, j in runs(offsets):
                 texts = [text or "" for text in batch.column("text")[i:j].to_pylist()]
                 ids, count, text = zip(*held.value["model"].encode(texts), strict=True)
                 yield pa.RecordBatch.from_arrays(
