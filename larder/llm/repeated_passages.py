@@ -157,13 +157,13 @@ def repeated_spans(texts: DataFrame, found: DataFrame, length: int) -> DataFrame
             lists = batch.column("anchors")
             flat = lists.flatten()
             count = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
-            place = flat.field("at").to_numpy() + np.repeat(offsets[:-1], np.diff(count))
+            found_at = flat.field("at").to_numpy() + np.repeat(offsets[:-1], np.diff(count))
             again = flat.field("again").to_numpy(zero_copy_only=False)
             for i, j in runs(offsets, 4 << 20):
                 part = offsets[i : j + 1] - offsets[i]
                 names = Names(data[offsets[i] : offsets[j]])
                 starts, at, ranks = anchors(names, part, length)
-                known, whole = place[count[i] : count[j]] - offsets[i], again[count[i] : count[j]]
+                known, whole = found_at[count[i] : count[j]] - offsets[i], again[count[i] : count[j]]
                 candidate = np.zeros(part[-1] + 1, bool)
                 candidate[known] = True
                 # Repeated windows at anchors cover these bytes already.
@@ -175,7 +175,7 @@ def repeated_spans(texts: DataFrame, found: DataFrame, length: int) -> DataFrame
                 starts = starts[candidate[at]]
                 is_open = sums[starts + length] - sums[starts] < length
                 window = mixed(ranks[starts] * _STEP + ranks[starts + half])
-                place, named, known = _dealt(window)
+                place, named, repeated = _dealt(window)
                 # A covered window is sent once: it may be the only other place of an open one elsewhere.
                 sent = is_open | named
                 edge = covered.copy()
@@ -191,7 +191,7 @@ def repeated_spans(texts: DataFrame, found: DataFrame, length: int) -> DataFrame
                     end=(np.concatenate([starts[sent] + length, stop]) - part[row]).astype(np.int32),
                     place=np.concatenate([place[sent], begin * 7919]),
                     first=np.concatenate([named[sent], np.zeros(len(begin), bool)]),
-                    again=np.concatenate([known[sent], np.ones(len(begin), bool)]),
+                    again=np.concatenate([repeated[sent], np.ones(len(begin), bool)]),
                 )
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
