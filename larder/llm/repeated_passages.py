@@ -11,7 +11,9 @@ Most positions need no sorting at all:
 * The lowest name among the half-length strings inside a window is an anchor. Equal windows have
   equal anchors, so only windows with a repeated anchor can be repeated. Anchors are ranked first.
 * Where the windows at neighbouring anchors are repeated, all bytes between them are covered. Only
-  windows that reach beyond such a stretch are looked up one by one.
+  windows that reach beyond such a stretch are open, and looked up one by one.
+* Equal windows have their anchor at the same offset. So a covered window matters to others only if
+  some document has an open one with the same anchor at that offset.
 
 A string that occurs often within one batch is sent to the sort once. So a passage that a third of
 all documents share does not gather in one task.
@@ -28,9 +30,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.text_arrays import Names, mixed, runs, utf8
+from larder.session import materialize
 
 _LOW = np.uint64(0xFFFFFFFF)
 _STEP = np.uint64(0xD1B54A32D192ED03)
+_ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -77,6 +81,7 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
 
 
 _DEALT = "place long, first boolean, again boolean"
+_ANCHOR = "doc_id long, at int, name long, most int, least int"
 
 
 def _sorted_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
@@ -104,8 +109,13 @@ def _sort(rows: DataFrame) -> DataFrame:
 
 
 def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """Anchors whose half-length string is repeated; ``again`` tells whether their window is, too."""
+    """Anchors whose half-length string is repeated; ``again`` tells whether their window is, too.
+
+    ``name`` stands for the half-length string. The windows with this anchor start ``least`` to ``most``
+    bytes before it.
+    """
     half = length // 2
+    anchor = ("doc_id", "at", "name", "most", "least")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,8 +124,9 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
             for i, j in runs(offsets, 4 << 20):
                 part = offsets[i : j + 1] - offsets[i]
                 names = Names(data[offsets[i] : offsets[j]])
-                _, at, ranks = anchors(names, part, length)
-                at = at[np.append(True, at[1:] != at[:-1])] if len(at) else at
+                starts, at, ranks = anchors(names, part, length)
+                new = np.flatnonzero(np.append(True, at[1:] != at[:-1])) if len(at) else at
+                at, starts = at[new], (starts[new], starts[np.append(new, len(at))[1:] - 1])
                 row = np.searchsorted(part, at, "right") - 1
                 whole = at + length <= part[row + 1]
                 other = np.where(whole, at + half, at)
@@ -124,6 +135,9 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
                 yield _batch(
                     doc_id=ids[i + row],
                     at=(at - part[row]).astype(np.int32),
+                    name=ranks[at].view(np.int64),
+                    most=(at - starts[0]).astype(np.int32),
+                    least=(at - starts[1]).astype(np.int32),
                     window=window.view(np.int64),
                     place=place,
                     first=first,
@@ -135,15 +149,75 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
             keep = rows["again"]
             window = rows["window"][keep]
             place, first, known = _dealt(window.view(np.uint64), window != 0)
-            yield _batch(doc_id=rows["doc_id"][keep], at=rows["at"][keep], place=place, first=first, again=known)
+            yield _batch(**{name: rows[name][keep] for name in anchor}, place=place, first=first, again=known)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _sorted_rows(batches):
-            yield _batch(doc_id=rows["doc_id"], at=rows["at"], again=rows["again"])
+            yield _batch(**{name: rows[name] for name in anchor}, again=rows["again"])
+
+    sampled = texts.mapInArrow(sample, f"{_ANCHOR}, window long, {_DEALT}")
+    halves = _sort(sampled).mapInArrow(double, f"{_ANCHOR}, {_DEALT}")
+    return _sort(halves).mapInArrow(judge, f"{_ANCHOR}, again boolean")
+
+
+def _bin(offset: np.ndarray, half: int) -> np.ndarray:
+    """One of 64 bins for each offset from 0 to ``half``."""
+    return offset * 64 // (half + 1)
+
+
+def _bits(low: np.ndarray, high: np.ndarray, half: int) -> np.ndarray:
+    """The bins of all offsets from ``low`` to ``high`` as bits of a number; none if ``low`` is larger."""
+    first, last = _bin(np.maximum(low, 0), half), _bin(np.minimum(high, half), half)
+    empty = np.maximum(low, 0) > np.minimum(high, half)
+    first, last = np.where(empty, 0, first).astype(np.uint64), np.where(empty, 0, last).astype(np.uint64)
+    return np.where(empty, np.uint64(0), (_ALL << first) & (_ALL >> (np.uint64(63) - last)))
+
+
+def open_offsets(
+    text: np.ndarray, at: np.ndarray, again: np.ndarray, most: np.ndarray, least: np.ndarray, length: int
+) -> np.ndarray:
+    """For each anchor the bins of offsets at which its windows are open.
+
+    ``text`` numbers the text of each anchor; the rows may come in any order. The windows of an anchor
+    start ``least`` to ``most`` bytes before it.
+    """
+    half = length - length // 2
+    place = text.astype(np.int64) << 33
+    repeated = np.sort((place + at)[again])
+    if not len(repeated):
+        return _bits(least, most, half)
+    new = np.append(True, repeated[1:] > repeated[:-1] + length)
+    # A window is covered if it starts between the first and the last window of a stretch. Stretches are
+    # so far apart that the windows of one anchor meet one of them at most.
+    begin, last = repeated[new], repeated[np.append(new[1:], True)]
+    meets = np.minimum(np.searchsorted(last, place + at - most), len(last) - 1)
+    begin, last = begin[meets], last[meets]
+    apart = (begin > place + at - least) | (last < place + at - most)
+    before = _bits(np.maximum(least, place + at - begin + 1), most, half)
+    after = _bits(least, np.minimum(most, place + at - last - 1), half)
+    return np.where(apart, _bits(least, most, half), before | after)
+
+
+def wanted_offsets(found: DataFrame, length: int) -> DataFrame:
+    """Adds to each anchor ``wanted``: the bins of offsets at which any text has an open window with it."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("anchors")
+            text = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            flat = lists.flatten()
+            at, name, most, least, again = (
+                flat.field(x).to_numpy(zero_copy_only=False) for x in ("at", "name", "most", "least", "again")
+            )
+            is_open = open_offsets(text, at.astype(np.int64), again, most, least, length)
+            yield _batch(
+                doc_id=batch.column("doc_id").to_numpy()[text], at=at, name=name, again=again, open=is_open.view(np.int64)
+            )
 
-    sampled = texts.mapInArrow(sample, f"doc_id long, at int, window long, {_DEALT}")
-    halves = _sort(sampled).mapInArrow(double, f"doc_id long, at int, {_DEALT}")
-    return _sort(halves).mapInArrow(judge, "doc_id long, at int, again boolean")
+    lists = found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "name", "most", "least", "again")).alias("anchors"))
+    marked = materialize(lists.mapInArrow(mark, "doc_id long, at int, name long, again boolean, open long"))
+    wanted = marked.where("open != 0").groupBy("name").agg(F.bit_or("open").alias("wanted"))
+    return marked.join(wanted, "name", "left").select("doc_id", "at", "again", F.coalesce("wanted", F.lit(0)).alias("wanted"))
 
 
 def repeated_spans(texts: DataFrame, found: DataFrame, length: int) -> DataFrame:
@@ -159,20 +233,22 @@ def repeated_spans(texts: DataFrame, found: DataFrame, length: int) -> DataFrame
             count = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
             found_at = flat.field("at").to_numpy() + np.repeat(offsets[:-1], np.diff(count))
             again = flat.field("again").to_numpy(zero_copy_only=False)
+            bins = flat.field("wanted").to_numpy().view(np.uint64)
             for i, j in runs(offsets, 4 << 20):
                 part = offsets[i : j + 1] - offsets[i]
                 names = Names(data[offsets[i] : offsets[j]])
                 starts, at, ranks = anchors(names, part, length)
                 known, whole = found_at[count[i] : count[j]] - offsets[i], again[count[i] : count[j]]
-                candidate = np.zeros(part[-1] + 1, bool)
-                candidate[known] = True
+                wanted = np.zeros(part[-1] + 1, np.uint64)
+                wanted[known] = bins[count[i] : count[j]]
                 # Repeated windows at anchors cover these bytes already.
                 change = np.zeros(part[-1] + 1, np.int32)
                 np.add.at(change, known[whole], 1)
                 np.add.at(change, known[whole] + length, -1)
                 covered = np.cumsum(change)[:-1] > 0
                 sums = np.concatenate([[0], np.cumsum(covered)])
-                starts = starts[candidate[at]]
+                offset = _bin(at - starts, length - half).astype(np.uint64)
+                starts = starts[(wanted[at] >> offset) & np.uint64(1) > 0]
                 is_open = sums[starts + length] - sums[starts] < length
                 window = mixed(ranks[starts] * _STEP + ranks[starts + half])
                 place, named, repeated = _dealt(window)
@@ -198,7 +274,7 @@ def repeated_spans(texts: DataFrame, found: DataFrame, length: int) -> DataFrame
         for rows in _sorted_rows(batches):
             yield _batch(**{name: rows[name][rows["again"]] for name in ("doc_id", "begin", "end")})
 
-    lists = found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "again")).alias("anchors"))
+    lists = found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "again", "wanted")).alias("anchors"))
     open_rows = texts.join(lists.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "anchors")
     ranked = open_rows.mapInArrow(rest, f"doc_id long, begin int, end int, {_DEALT}")
     return _sort(ranked).mapInArrow(judge, "doc_id long, begin int, end int")
@@ -214,7 +290,7 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     ``kept_sha256`` in hex. Other columns are ignored.
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null")
-    spans = repeated_spans(texts, repeated_anchors(texts, length), length)
+    spans = repeated_spans(texts, wanted_offsets(repeated_anchors(texts, length), length), length)
     lists = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
