@@ -14,6 +14,8 @@ Most positions need no sorting at all:
   windows that reach beyond such a stretch are open, and looked up one by one.
 * Equal windows have their anchor at the same offset. So a covered window matters to others only if
   some document has an open one with the same anchor at that offset.
+* Windows with one anchor at neighbouring offsets share a core of nearly their full length. Cores are
+  ranked first, so most windows that hold a few bytes of their own drop out in groups.
 
 A string that occurs often within one batch is sent to the sort once. So a passage that a third of
 all documents share does not gather in one task.
@@ -35,6 +37,7 @@ from larder.session import materialize
 _LOW = np.uint64(0xFFFFFFFF)
 _STEP = np.uint64(0xD1B54A32D192ED03)
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
+_BINS = 16
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -135,7 +138,7 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
                 yield _batch(
                     doc_id=ids[i + row],
                     at=(at - part[row]).astype(np.int32),
-                    name=ranks[at].view(np.int64),
+                    name=np.where(first, 0, ranks[at].view(np.int64)),  # else it is the place
                     most=(at - starts[0]).astype(np.int32),
                     least=(at - starts[1]).astype(np.int32),
                     window=window.view(np.int64),
@@ -147,6 +150,7 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
     def double(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _sorted_rows(batches):
             keep = rows["again"]
+            rows["name"] = np.where(rows["first"], rows["place"], rows["name"])
             window = rows["window"][keep]
             place, first, known = _dealt(window.view(np.uint64), window != 0)
             yield _batch(**{name: rows[name][keep] for name in anchor}, place=place, first=first, again=known)
@@ -161,8 +165,8 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _bin(offset: np.ndarray, half: int) -> np.ndarray:
-    """One of 64 bins for each offset from 0 to ``half``."""
-    return offset * 64 // (half + 1)
+    """One of 16 bins for each offset from 0 to ``half``."""
+    return offset * _BINS // (half + 1)
 
 
 def _bits(low: np.ndarray, high: np.ndarray, half: int) -> np.ndarray:
@@ -220,63 +224,136 @@ def wanted_offsets(found: DataFrame, length: int) -> DataFrame:
     return marked.join(wanted, "name", "left").select("doc_id", "at", "again", F.coalesce("wanted", F.lit(0)).alias("wanted"))
 
 
+class _Windows:
+    """Windows of a run of texts that are worth a look: those at a wanted offset from their anchor.
+
+    ``covered`` tells of each byte whether repeated windows at anchors cover it; a window is open if they
+    leave any of its bytes.
+    """
+
+    def __init__(
+        self, data: np.ndarray, part: np.ndarray, known: np.ndarray, again: np.ndarray, bins: np.ndarray, length: int
+    ) -> None:
+        self.part, self.names = part, Names(data)
+        starts, at, self.ranks = anchors(self.names, part, length)
+        wanted = np.zeros(part[-1] + 1, np.uint64)
+        np.bitwise_or.at(wanted, known, bins)
+        group = _bin(at - starts, length - length // 2)
+        chosen = (wanted[at] >> group.astype(np.uint64)) & np.uint64(1) > 0
+        self.starts, self.at, self.group = starts[chosen], at[chosen], group[chosen]
+        change = np.zeros(part[-1] + 1, np.int32)
+        np.add.at(change, known[again], 1)
+        np.add.at(change, known[again] + length, -1)
+        self.covered = np.cumsum(change)[:-1] > 0
+        self.sums = np.concatenate([[0], np.cumsum(self.covered)])
+        self.is_open = self.sums[self.starts + length] - self.sums[self.starts] < length
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of every covered stretch; none crosses texts."""
+        edge = self.covered.copy()
+        edge[1:] &= ~self.covered[:-1]
+        first = self.part[:-1][self.part[:-1] < self.part[-1]]
+        edge[first] = self.covered[first]
+        begin = np.flatnonzero(edge)
+        return begin, np.diff(np.append(self.sums[begin], self.sums[-1]))
+
+
+def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, _Windows]]:
+    for batch in batches:
+        data, offsets = utf8(batch.column("text"))
+        ids = batch.column("doc_id").to_numpy()
+        lists = batch.column("anchors")
+        flat = lists.flatten()
+        count = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
+        at = flat.field("at").to_numpy() + np.repeat(offsets[:-1], np.diff(count))
+        again = flat.field("again").to_numpy(zero_copy_only=False)
+        bins = flat.field("wanted").to_numpy().view(np.uint64)
+        for i, j in runs(offsets, 4 << 20):
+            mine = slice(count[i], count[j])
+            part = offsets[i : j + 1] - offsets[i]
+            yield ids[i:j], _Windows(
+                data[offsets[i] : offsets[j]], part, at[mine] - offsets[i], again[mine], bins[mine], length
+            )
+
+
+def _with_anchors(texts: DataFrame, found: DataFrame) -> DataFrame:
+    lists = found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "again", "wanted")).alias("anchors"))
+    return texts.join(lists.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "anchors")
+
+
+def repeated_cores(texts: DataFrame, found: DataFrame, length: int) -> DataFrame:
+    """Anchors as in ``found``, with those bins ``wanted`` whose core is repeated.
+
+    The core of a bin is what all windows with their anchor at the bin's offsets have in common.
+    """
+    half = length - length // 2
+    edges = -(-np.arange(_BINS + 1) * (half + 1) // _BINS)
+
+    def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, w in _windows(batches, length):
+            if not len(w.starts):
+                continue
+            new = np.flatnonzero(np.append(True, (w.at[1:] != w.at[:-1]) | (w.group[1:] != w.group[:-1])))
+            at, group = w.at[new], w.group[new]
+            is_open = np.add.reduceat(w.is_open.astype(np.int64), new) > 0
+            # Of covered groups with the same bytes one is enough: it only has to be there for open ones.
+            first, last = w.starts[new], w.starts[np.append(new[1:], len(w.starts)) - 1]
+            extent = mixed(w.names.of(first, last + length)) + mixed((at - first).astype(np.uint64) * _STEP)
+            sent = is_open.copy()
+            closed = np.flatnonzero(~is_open)
+            sent[closed[np.unique(extent[closed], return_index=True)[1]]] = True
+            at, group = at[sent], group[sent]
+            core = w.names.of(at - edges[group], at - edges[group + 1] + 1 + length)
+            place, named, known = _dealt(mixed(core + group.astype(np.uint64) * _STEP))
+            row = np.searchsorted(w.part, at, "right") - 1
+            yield _batch(
+                doc_id=ids[row],
+                at=(at - w.part[row]).astype(np.int32),
+                wanted=np.int64(1) << group,
+                place=place,
+                first=named,
+                again=known,
+            )
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _sorted_rows(batches):
+            keep = rows["again"]
+            yield _batch(doc_id=rows["doc_id"][keep], at=rows["at"][keep], again=~keep[keep], wanted=rows["wanted"][keep])
+
+    ranked = _with_anchors(texts, found).mapInArrow(cores, f"doc_id long, at int, wanted long, {_DEALT}")
+    repeated = _sort(ranked).mapInArrow(judge, "doc_id long, at int, again boolean, wanted long")
+    covering = found.where("again").select("doc_id", "at", "again", F.lit(0).cast("long").alias("wanted"))
+    return repeated.unionByName(covering)
+
+
 def repeated_spans(texts: DataFrame, found: DataFrame, length: int) -> DataFrame:
     """Byte ranges covered by repeated windows; ranges of a document may overlap."""
     half = length // 2
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = utf8(batch.column("text"))
-            ids = batch.column("doc_id").to_numpy()
-            lists = batch.column("anchors")
-            flat = lists.flatten()
-            count = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
-            found_at = flat.field("at").to_numpy() + np.repeat(offsets[:-1], np.diff(count))
-            again = flat.field("again").to_numpy(zero_copy_only=False)
-            bins = flat.field("wanted").to_numpy().view(np.uint64)
-            for i, j in runs(offsets, 4 << 20):
-                part = offsets[i : j + 1] - offsets[i]
-                names = Names(data[offsets[i] : offsets[j]])
-                starts, at, ranks = anchors(names, part, length)
-                known, whole = found_at[count[i] : count[j]] - offsets[i], again[count[i] : count[j]]
-                wanted = np.zeros(part[-1] + 1, np.uint64)
-                wanted[known] = bins[count[i] : count[j]]
-                # Repeated windows at anchors cover these bytes already.
-                change = np.zeros(part[-1] + 1, np.int32)
-                np.add.at(change, known[whole], 1)
-                np.add.at(change, known[whole] + length, -1)
-                covered = np.cumsum(change)[:-1] > 0
-                sums = np.concatenate([[0], np.cumsum(covered)])
-                offset = _bin(at - starts, length - half).astype(np.uint64)
-                starts = starts[(wanted[at] >> offset) & np.uint64(1) > 0]
-                is_open = sums[starts + length] - sums[starts] < length
-                window = mixed(ranks[starts] * _STEP + ranks[starts + half])
-                place, named, repeated = _dealt(window)
-                # A covered window is sent once: it may be the only other place of an open one elsewhere.
-                sent = is_open | named
-                edge = covered.copy()
-                edge[1:] &= ~covered[:-1]
-                edge[part[:-1][part[:-1] < part[-1]]] = covered[part[:-1][part[:-1] < part[-1]]]
-                begin = np.flatnonzero(edge)
-                stop = begin + np.diff(np.append(sums[begin], sums[-1]))
-                first = np.concatenate([starts[sent], begin])
-                row = np.searchsorted(part, first, "right") - 1
-                yield _batch(
-                    doc_id=ids[i + row],
-                    begin=(first - part[row]).astype(np.int32),
-                    end=(np.concatenate([starts[sent] + length, stop]) - part[row]).astype(np.int32),
-                    place=np.concatenate([place[sent], begin * 7919]),
-                    first=np.concatenate([named[sent], np.zeros(len(begin), bool)]),
-                    again=np.concatenate([repeated[sent], np.ones(len(begin), bool)]),
-                )
+        for ids, w in _windows(batches, length):
+            place, named, repeated = _dealt(mixed(w.ranks[w.starts] * _STEP + w.ranks[w.starts + half]))
+            # A covered window is sent once, without a size: it may be the only other place of an open one.
+            sent = w.is_open | named
+            begin, size = w.stretches()
+            first = np.concatenate([w.starts[sent], begin])
+            row = np.searchsorted(w.part, first, "right") - 1
+            yield _batch(
+                doc_id=ids[row],
+                begin=(first - w.part[row]).astype(np.int32),
+                size=np.concatenate([np.where(w.is_open[sent], length, 0), size]).astype(np.int32),
+                place=np.concatenate([place[sent], begin * 7919]),
+                first=np.concatenate([named[sent], np.zeros(len(begin), bool)]),
+                again=np.concatenate([repeated[sent], np.ones(len(begin), bool)]),
+            )
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _sorted_rows(batches):
-            yield _batch(**{name: rows[name][rows["again"]] for name in ("doc_id", "begin", "end")})
+            keep = rows["again"] & (rows["size"] > 0)
+            begin = rows["begin"][keep]
+            yield _batch(doc_id=rows["doc_id"][keep], begin=begin, end=begin + rows["size"][keep])
 
-    lists = found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "again", "wanted")).alias("anchors"))
-    open_rows = texts.join(lists.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "anchors")
-    ranked = open_rows.mapInArrow(rest, f"doc_id long, begin int, end int, {_DEALT}")
+    ranked = _with_anchors(texts, found).mapInArrow(rest, f"doc_id long, begin int, size int, {_DEALT}")
     return _sort(ranked).mapInArrow(judge, "doc_id long, begin int, end int")
 
 
@@ -290,7 +367,8 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     ``kept_sha256`` in hex. Other columns are ignored.
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null")
-    spans = repeated_spans(texts, wanted_offsets(repeated_anchors(texts, length), length), length)
+    found = wanted_offsets(repeated_anchors(texts, length), length)
+    spans = repeated_spans(texts, repeated_cores(texts, found, length), length)
     lists = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
