@@ -84,7 +84,7 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
 
 
 _DEALT = "place long, first boolean, again boolean"
-_ANCHOR = "doc_id long, at int, name long, most int, least int"
+_ANCHOR = "doc_id long, at int, name long, reach long"
 
 
 def _sorted_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
@@ -115,16 +115,16 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
     """Anchors whose half-length string is repeated; ``again`` tells whether their window is, too.
 
     ``name`` stands for the half-length string. The windows with this anchor start ``least`` to ``most``
-    bytes before it.
+    bytes before it, which ``reach`` holds as ``most * length + least``.
     """
     half = length // 2
-    anchor = ("doc_id", "at", "name", "most", "least")
+    anchor = ("doc_id", "at", "name", "reach")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
             ids = batch.column("doc_id").to_numpy()
-            for i, j in runs(offsets, 4 << 20):
+            for i, j in runs(offsets, 3 << 20):
                 part = offsets[i : j + 1] - offsets[i]
                 names = Names(data[offsets[i] : offsets[j]])
                 starts, at, ranks = anchors(names, part, length)
@@ -139,8 +139,7 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
                     doc_id=ids[i + row],
                     at=(at - part[row]).astype(np.int32),
                     name=np.where(first, 0, ranks[at].view(np.int64)),  # else it is the place
-                    most=(at - starts[0]).astype(np.int32),
-                    least=(at - starts[1]).astype(np.int32),
+                    reach=(at - starts[0]) * length + (at - starts[1]),
                     window=window.view(np.int64),
                     place=place,
                     first=first,
@@ -210,15 +209,13 @@ def wanted_offsets(found: DataFrame, length: int) -> DataFrame:
             lists = batch.column("anchors")
             text = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy(zero_copy_only=False))
             flat = lists.flatten()
-            at, name, most, least, again = (
-                flat.field(x).to_numpy(zero_copy_only=False) for x in ("at", "name", "most", "least", "again")
-            )
-            is_open = open_offsets(text, at.astype(np.int64), again, most, least, length)
+            at, name, reach, again = (flat.field(x).to_numpy(zero_copy_only=False) for x in ("at", "name", "reach", "again"))
+            is_open = open_offsets(text, at.astype(np.int64), again, reach // length, reach % length, length)
             yield _batch(
                 doc_id=batch.column("doc_id").to_numpy()[text], at=at, name=name, again=again, open=is_open.view(np.int64)
             )
 
-    lists = found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "name", "most", "least", "again")).alias("anchors"))
+    lists = found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "name", "reach", "again")).alias("anchors"))
     marked = materialize(lists.mapInArrow(mark, "doc_id long, at int, name long, again boolean, open long"))
     wanted = marked.where("open != 0").groupBy("name").agg(F.bit_or("open").alias("wanted"))
     return marked.join(wanted, "name", "left").select("doc_id", "at", "again", F.coalesce("wanted", F.lit(0)).alias("wanted"))
@@ -236,16 +233,17 @@ class _Windows:
     ) -> None:
         self.part, self.names = part, Names(data)
         starts, at, self.ranks = anchors(self.names, part, length)
-        wanted = np.zeros(part[-1] + 1, np.uint64)
-        np.bitwise_or.at(wanted, known, bins)
+        wanted = np.zeros(part[-1] + 1, np.uint16)
+        np.bitwise_or.at(wanted, known, bins.astype(np.uint16))
         group = _bin(at - starts, length - length // 2)
-        chosen = (wanted[at] >> group.astype(np.uint64)) & np.uint64(1) > 0
+        chosen = (wanted[at] >> group.astype(np.uint16)) & np.uint16(1) > 0
         self.starts, self.at, self.group = starts[chosen], at[chosen], group[chosen]
         change = np.zeros(part[-1] + 1, np.int32)
         np.add.at(change, known[again], 1)
         np.add.at(change, known[again] + length, -1)
         self.covered = np.cumsum(change)[:-1] > 0
-        self.sums = np.concatenate([[0], np.cumsum(self.covered)])
+        self.sums = np.zeros(len(self.covered) + 1, np.int32)
+        np.cumsum(self.covered, out=self.sums[1:])
         self.is_open = self.sums[self.starts + length] - self.sums[self.starts] < length
 
     def stretches(self) -> tuple[np.ndarray, np.ndarray]:
@@ -268,7 +266,7 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[n
         at = flat.field("at").to_numpy() + np.repeat(offsets[:-1], np.diff(count))
         again = flat.field("again").to_numpy(zero_copy_only=False)
         bins = flat.field("wanted").to_numpy().view(np.uint64)
-        for i, j in runs(offsets, 4 << 20):
+        for i, j in runs(offsets, 3 << 20):
             mine = slice(count[i], count[j])
             part = offsets[i : j + 1] - offsets[i]
             yield ids[i:j], _Windows(
