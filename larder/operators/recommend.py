@@ -4,15 +4,12 @@ Plan shape (one job for all pantries):
 
 1. Pantry pieces are expanded once per distinct term and every expanded word
    keeps the strongest relation, then the earliest item (``resolve_priority``).
-2. Recipe list entries are exploded once (``recipe_terms``) and equi-joined to
-   the expanded words on the term; only keys and counts travel through the
-   join, then one partial/final aggregation gives coverage per pair.
-3. The five best pairs per pantry are cut with a window limited per group
-   (Spark plans it as a group limit before the shuffle), and only these
-   winners are explained and joined back to the recipe text.
-
-Hot terms (an ingredient in a large share of recipes) make one join key very
-large; adaptive execution splits such partitions of the join.
+2. Recipe list entries are exploded once (``recipe_terms``).  Reports on every
+   covered pair equi-join them to the expanded words (``coverage``).
+3. The best recipes of a pantry are found without counting every covered pair
+   (``best_recipes``): a few recipes per word give a score that the
+   pantry reaches anyway, and only recipes that may reach it are counted.
+4. Only these winners are explained and joined back to the recipe text.
 """
 
 from __future__ import annotations
@@ -140,7 +137,12 @@ def coverage(pantry_terms: DataFrame, terms: DataFrame, cfg=DEFAULT_CONFIG) -> D
     joined = salted_term_join(
         slim_terms, slim_pantry, cfg.hot_term_share, cfg.hot_term_buckets, cfg.max_broadcast_rows
     )
-    counted = joined.groupBy("pantry_id", "recipe_id").agg(
+    return _scored(joined)
+
+
+def _scored(matches: DataFrame) -> DataFrame:
+    """matched, total and match_score per pair, from one row per matched entry."""
+    counted = matches.groupBy("pantry_id", "recipe_id").agg(
         F.count(F.lit(1)).alias("matched"), F.max("total").alias("total")
     )
     return counted.select(
@@ -163,6 +165,121 @@ def top_recipes(scored: DataFrame, top_n: int = DEFAULT_CONFIG.top_n) -> DataFra
     )
 
 
+def pair_coverage(pairs: DataFrame, pantry_terms: DataFrame, terms: DataFrame) -> DataFrame:
+    """``coverage`` of chosen (pantry_id, recipe_id) pairs only."""
+    entries = pairs.join(terms.select("recipe_id", "term", "total"), "recipe_id")
+    words = pantry_terms.select("pantry_id", F.col("expanded").alias("term"))
+    # The words are the smaller side and spread evenly over both keys; hashing them saves sorting the entries.
+    return _scored(entries.join(words.hint("shuffle_hash"), ["pantry_id", "term"]))
+
+
+def reached_scores(pantry_terms: DataFrame, entries: DataFrame, terms: DataFrame, top_n: int, tries: int = 4) -> DataFrame:
+    """Per pantry a score that its ``top_n`` best recipes reach at least: (pantry_id, reached).
+
+    It comes from counting ``tries * top_n`` recipes of every word, those that an average pantry with that
+    word covers best.  A pantry with fewer than ``top_n`` recipes has no row.
+    """
+    pantries = pantry_terms.agg(F.countDistinct("pantry_id")).scalar()
+    promise = (pantries + F.col("asked_of_recipe") - F.col("asked")) / F.col("total")
+    likely = Window.partitionBy("term").orderBy(F.col("promise").desc(), "recipe_id")
+    tried = (
+        entries.select("term", "recipe_id", promise.alias("promise"))
+        .distinct()
+        .withColumn("turn", F.row_number().over(likely))
+        .where(F.col("turn") <= tries * top_n)
+    )
+    pairs = pantry_terms.join(tried, pantry_terms["expanded"] == tried["term"]).select("pantry_id", "recipe_id")
+    best = top_recipes(pair_coverage(pairs.distinct(), pantry_terms, terms), top_n)
+    return best.where(F.col("rank") == top_n).select("pantry_id", F.col("match_score").alias("reached"))
+
+
+def asked_entries(pantry_terms: DataFrame, terms: DataFrame) -> DataFrame:
+    """List entries that any pantry matches, numbered per recipe from the most asked one (``place``).
+
+    ``asked`` counts the pantries that match an entry, ``asked_of_recipe`` sums them over the recipe.
+    """
+    asked = pantry_terms.groupBy(F.col("expanded").alias("term")).agg(F.count(F.lit(1)).alias("asked"))
+    order = Window.partitionBy("recipe_id").orderBy(F.col("asked").desc(), "term", "pos")
+    of_recipe = F.sum("asked").over(Window.partitionBy("recipe_id")).alias("asked_of_recipe")
+    return terms.join(asked, "term").select(
+        "recipe_id", "term", "total", "asked", of_recipe, F.row_number().over(order).alias("place")
+    )
+
+
+def promising_pairs(pantry_terms: DataFrame, terms: DataFrame, top_n: int, levels: int = 16) -> DataFrame:
+    """(pantry_id, recipe_id) pairs that hold the ``top_n`` best recipes of every pantry.
+
+    Take the least asked entry that a pantry matches in a recipe.  If it is in place p, all matches are
+    among the first p entries, and the score is p / total at most.  So a pair is found through that
+    entry, or cannot reach the pantry's score.  Entries that most pantries ask for stand first and find
+    few pairs.  Both sides are joined on the term and on ``levels`` steps of the score, so that pairs
+    below the score are not even compared.
+    """
+    entries = materialize(asked_entries(pantry_terms, terms))
+    reached = reached_scores(pantry_terms, entries, terms, top_n)
+    words = pantry_terms.join(reached, "pantry_id", "left").select(
+        "pantry_id", F.col("expanded").alias("term"), F.coalesce("reached", F.lit(0.0)).alias("reached")
+    )
+    steps = F.sequence(F.floor(F.col("reached") * levels).cast("int"), F.lit(levels))
+    bounded = entries.select("recipe_id", "term", (F.col("place") / F.col("total")).alias("most"))
+    found = bounded.withColumn("level", F.floor(F.col("most") * levels).cast("int")).join(
+        words.withColumn("level", F.explode(steps)), ["term", "level"]
+    )
+    return found.where("most >= reached").select("pantry_id", "recipe_id").distinct()
+
+
+def best_recipes(pantry_terms: DataFrame, terms: DataFrame, top_n: int = DEFAULT_CONFIG.top_n) -> DataFrame:
+    """``top_recipes`` of the full ``coverage``, counted for promising pairs only."""
+    pairs = promising_pairs(pantry_terms, terms, top_n)
+    return top_recipes(pair_coverage(pairs, pantry_terms, terms), top_n)
+
+
+def completing_terms(pantry_terms: DataFrame, terms: DataFrame) -> DataFrame:
+    """Single terms whose purchase completes recipes that a pantry covers in part, most useful first.
+
+    Returns ``pantry_id``, ``term``, ``recipes`` (how many it completes) and ``rank``.  A recipe that
+    lacks one term only has a match among any two of its terms, so pairs are found through the two
+    least asked ones.
+    """
+    asked = pantry_terms.groupBy(F.col("expanded").alias("term")).agg(F.count(F.lit(1)).alias("asked"))
+    lists = terms.select("recipe_id", "term").distinct()
+    rare = Window.partitionBy("recipe_id").orderBy(F.coalesce("asked", F.lit(0)), "term")
+    two = lists.join(asked, "term", "left").withColumn("place", F.row_number().over(rare)).where("place <= 2")
+    words = pantry_terms.select("pantry_id", F.col("expanded").alias("term"), F.lit(True).alias("owned"))
+    pairs = two.join(words, "term").select("pantry_id", "recipe_id").distinct()
+    lacking = (
+        pairs.join(lists, "recipe_id")
+        .join(words, ["pantry_id", "term"], "left")
+        .groupBy("pantry_id", "recipe_id")
+        .agg(F.count_if(F.col("owned").isNull()).alias("missing"), F.max(F.when(F.col("owned").isNull(), F.col("term"))).alias("term"))
+    )
+    counted = lacking.where("missing = 1 and term != ''").groupBy("pantry_id", "term").agg(F.count(F.lit(1)).alias("recipes"))
+    useful = Window.partitionBy("pantry_id").orderBy(F.col("recipes").desc(), "term")
+    return counted.withColumn("rank", F.row_number().over(useful))
+
+
+def missing_ingredients(recommended: DataFrame) -> DataFrame:
+    """The list entries of each recommended recipe that the pantry does not cover, in list order."""
+    missing = F.filter("ingredients_list", lambda e: ~F.map_contains_key(F.col("matched_relationships"), e))
+    return recommended.select("pantry_id", "rank", "recipe_id", "title", missing.alias("missing_ingredients"))
+
+
+def expansion_report(items: DataFrame, expansions: DataFrame, terms: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every expanded word of each pantry item, and whether a recipe entry or a catalog name is that word."""
+    in_recipes = terms.select(F.col("term").alias("expanded")).distinct().withColumn("in_recipes", F.lit(True))
+    in_catalog = catalog.select(F.col("food_normalized").alias("expanded")).distinct().withColumn("in_catalog", F.lit(True))
+    words = expansions.join(in_recipes, "expanded", "left").join(in_catalog, "expanded", "left")
+    return items.join(words, "term").select(
+        "pantry_id",
+        "item_pos",
+        "item",
+        "expanded",
+        "relation",
+        F.coalesce("in_recipes", F.lit(False)).alias("in_recipes"),
+        F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"),
+    )
+
+
 def explain(matches: DataFrame) -> DataFrame:
     """Matched entries in list order and entry -> (user_item, relation) per pair."""
     grouped = matches.groupBy("pantry_id", "recipe_id").agg(
@@ -201,10 +318,10 @@ def recommend(
     """Ranked, explained recommendations per pantry.
 
     The winners (at most ``top_n`` rows per pantry) are materialized: both the
-    explanation step and the output read them, and coverage is the costly
-    join that should run once.
+    explanation step and the output read them, and finding them is the costly
+    step that should run once.
     """
-    winners = materialize(top_recipes(coverage(pantry_terms, terms), top_n))
+    winners = materialize(best_recipes(pantry_terms, terms, top_n))
     explained = explain_pairs(winners, pantry_terms, terms)
     recipes = master.select("recipe_id", "title", "time", "instructions", "ingredients_list")
     out = winners.join(explained, ["pantry_id", "recipe_id"]).join(recipes, "recipe_id")

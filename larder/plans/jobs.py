@@ -9,13 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from larder.config import NUTRIENTS
+from larder.config import DEFAULT_CONFIG, NUTRIENTS, RECIPE_EXPORT_COLUMNS
+from larder.functions.aliases import AliasLookup
 from larder.operators import catalog as catalog_ops
 from larder.operators import fuzzy, lexicon, nutrition, pantry, prepare, recommend
 from larder.plans.inputs import Inputs
 from larder.session import materialize, new_table_path
+from larder.sources.csv import scan_csv, scan_csv_shards, sink_csv
 from larder.sources.master_table import MasterTable
+from larder.sources.tables import RAW_RECIPES
 
 # Recipe preparation -----------------------------------------------------------
 
@@ -32,6 +36,21 @@ def prepare_master_recipes(spark: SparkSession, data_dir: str, output_path: str
     return spark.read.parquet(path)
 
 
+def prepare_master_csv(spark: SparkSession, shards: str, aliases: DataFrame, output_path: str) -> DataFrame:
+    """Whole preparation from CSV to CSV: reads every shard that the glob ``shards`` names, overwrites the
+    master file ``output_path`` and returns it read back, with the ingredient lists parsed.
+
+    Empty cells and NA markers are null at both reads.
+    """
+    lookup = AliasLookup.of(aliases, DEFAULT_CONFIG)
+    exported = StructType([f for f in RAW_RECIPES.fields if f.name in RECIPE_EXPORT_COLUMNS])
+    master = prepare.prepare_recipes(scan_csv_shards(spark, shards, exported), lookup).drop("ingredients_list")
+    sink_csv(master, output_path)
+    return lookup.with_ingredient_list(scan_csv(spark, output_path, master.schema), "ingredients", "ingredients_list").select(
+        *prepare.MASTER_COLUMNS
+    )
+
+
 def prep_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return prepare.prep_stats(inp.raw, inp.cfg.max_minutes)
@@ -206,7 +225,7 @@ def explain_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return recommend.top_recipes(recommend.coverage(inp.pantry_terms, inp.recipe_terms), inp.cfg.top_n)
+    return recommend.best_recipes(inp.pantry_terms, inp.recipe_terms, inp.cfg.top_n)
 
 
 def scored_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,6 +238,23 @@ def recommend_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend(inp.pantry_terms, inp.recipe_terms, inp.current_master, inp.cfg.top_n)
 
 
+def recipe_missing_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to buy for each recommended recipe."""
+    return recommend.missing_ingredients(recommend_recipes(spark, data_dir))
+
+
+def rank_ingredients_to_buy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pantry, the single purchases that complete most recipes."""
+    inp = Inputs(spark, data_dir)
+    return recommend.completing_terms(inp.pantry_terms, inp.recipe_terms)
+
+
+def pantry_expansion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of query expansion: which expanded words any recipe or catalog name uses."""
+    inp = Inputs(spark, data_dir)
+    return recommend.expansion_report(inp.recommend_items, inp.pantry_expansions, inp.recipe_terms, inp.catalog)
+
+
 # Nutrition --------------------------------------------------------------------
 
 

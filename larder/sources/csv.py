@@ -90,12 +90,13 @@ def scan_csv_shards(spark: SparkSession, pattern: str, schema: StructType) -> Da
 def sink_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as headed CSV.
 
-    Quotes are doubled inside quoted cells, empty strings stay empty cells
-    distinct from nulls only by quoting, and white space is kept as is.
+    Every cell is quoted and quotes inside are doubled, so line breaks and outer white space are kept
+    as they are. Both null and '' become empty cells.
     """
     (
         df.write.mode("overwrite")
         .option("header", "true")
+        .option("quoteAll", "true")
         .option("escape", '"')
         .option("quote", '"')
         .option("emptyValue", "")
