@@ -83,8 +83,8 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({name: pa.array(column) for name, column in columns.items()})
 
 
-_DEALT = "place long, first boolean, again boolean"
-_ANCHOR = "doc_id long, at int, name long, reach long"
+# Rows on their way to a sort hold their varying bytes side by side, first the names, so that they compress well.
+_DEALT = "first boolean, again boolean, doc_id long"
 
 
 def _sorted_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
@@ -118,7 +118,6 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
     bytes before it, which ``reach`` holds as ``most * length + least``.
     """
     half = length // 2
-    anchor = ("doc_id", "at", "name", "reach")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,14 +135,14 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
                 window = np.where(whole, mixed(ranks[at] * _STEP + ranks[other]), np.uint64(0))
                 place, first, known = _dealt(ranks[at])
                 yield _batch(
-                    doc_id=ids[i + row],
-                    at=(at - part[row]).astype(np.int32),
-                    name=np.where(first, 0, ranks[at].view(np.int64)),  # else it is the place
-                    reach=(at - starts[0]) * length + (at - starts[1]),
                     window=window.view(np.int64),
                     place=place,
+                    at=(at - part[row]).astype(np.int32),
+                    reach=(at - starts[0]) * length + (at - starts[1]),
+                    name=np.where(first, 0, ranks[at].view(np.int64)),  # else it is the place
                     first=first,
                     again=known,
+                    doc_id=ids[i + row],
                 )
 
     def double(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,15 +151,23 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
             rows["name"] = np.where(rows["first"], rows["place"], rows["name"])
             window = rows["window"][keep]
             place, first, known = _dealt(window.view(np.uint64), window != 0)
-            yield _batch(**{name: rows[name][keep] for name in anchor}, place=place, first=first, again=known)
+            yield _batch(
+                name=rows["name"][keep],
+                place=place,
+                at=rows["at"][keep],
+                reach=rows["reach"][keep],
+                first=first,
+                again=known,
+                doc_id=rows["doc_id"][keep],
+            )
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _sorted_rows(batches):
-            yield _batch(**{name: rows[name] for name in anchor}, again=rows["again"])
+            yield _batch(**{name: rows[name] for name in ("doc_id", "at", "name", "reach", "again")})
 
-    sampled = texts.mapInArrow(sample, f"{_ANCHOR}, window long, {_DEALT}")
-    halves = _sort(sampled).mapInArrow(double, f"{_ANCHOR}, {_DEALT}")
-    return _sort(halves).mapInArrow(judge, f"{_ANCHOR}, again boolean")
+    sampled = texts.mapInArrow(sample, f"window long, place long, at int, reach long, name long, {_DEALT}")
+    halves = _sort(sampled).mapInArrow(double, f"name long, place long, at int, reach long, {_DEALT}")
+    return _sort(halves).mapInArrow(judge, "doc_id long, at int, name long, reach long, again boolean")
 
 
 def _bin(offset: np.ndarray, half: int) -> np.ndarray:
@@ -212,11 +219,11 @@ def wanted_offsets(found: DataFrame, length: int) -> DataFrame:
             at, name, reach, again = (flat.field(x).to_numpy(zero_copy_only=False) for x in ("at", "name", "reach", "again"))
             is_open = open_offsets(text, at.astype(np.int64), again, reach // length, reach % length, length)
             yield _batch(
-                doc_id=batch.column("doc_id").to_numpy()[text], at=at, name=name, again=again, open=is_open.view(np.int64)
+                name=name, at=at, open=is_open.view(np.int64), again=again, doc_id=batch.column("doc_id").to_numpy()[text]
             )
 
     lists = found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "name", "reach", "again")).alias("anchors"))
-    marked = materialize(lists.mapInArrow(mark, "doc_id long, at int, name long, again boolean, open long"))
+    marked = materialize(lists.mapInArrow(mark, "name long, at int, open long, again boolean, doc_id long"))
     wanted = marked.where("open != 0").groupBy("name").agg(F.bit_or("open").alias("wanted"))
     return marked.join(wanted, "name", "left").select("doc_id", "at", "again", F.coalesce("wanted", F.lit(0)).alias("wanted"))
 
@@ -305,12 +312,12 @@ def repeated_cores(texts: DataFrame, found: DataFrame, length: int) -> DataFrame
             place, named, known = _dealt(mixed(core + group.astype(np.uint64) * _STEP))
             row = np.searchsorted(w.part, at, "right") - 1
             yield _batch(
-                doc_id=ids[row],
+                place=place,
                 at=(at - w.part[row]).astype(np.int32),
                 wanted=np.int64(1) << group,
-                place=place,
                 first=named,
                 again=known,
+                doc_id=ids[row],
             )
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,7 +325,7 @@ def repeated_cores(texts: DataFrame, found: DataFrame, length: int) -> DataFrame
             keep = rows["again"]
             yield _batch(doc_id=rows["doc_id"][keep], at=rows["at"][keep], again=~keep[keep], wanted=rows["wanted"][keep])
 
-    ranked = _with_anchors(texts, found).mapInArrow(cores, f"doc_id long, at int, wanted long, {_DEALT}")
+    ranked = _with_anchors(texts, found).mapInArrow(cores, f"place long, at int, wanted long, {_DEALT}")
     repeated = _sort(ranked).mapInArrow(judge, "doc_id long, at int, again boolean, wanted long")
     covering = found.where("again").select("doc_id", "at", "again", F.lit(0).cast("long").alias("wanted"))
     return repeated.unionByName(covering)
@@ -337,12 +344,12 @@ def repeated_spans(texts: DataFrame, found: DataFrame, length: int) -> DataFrame
             first = np.concatenate([w.starts[sent], begin])
             row = np.searchsorted(w.part, first, "right") - 1
             yield _batch(
-                doc_id=ids[row],
+                place=np.concatenate([place[sent], begin * 7919]),
                 begin=(first - w.part[row]).astype(np.int32),
                 size=np.concatenate([np.where(w.is_open[sent], length, 0), size]).astype(np.int32),
-                place=np.concatenate([place[sent], begin * 7919]),
                 first=np.concatenate([named[sent], np.zeros(len(begin), bool)]),
                 again=np.concatenate([repeated[sent], np.ones(len(begin), bool)]),
+                doc_id=ids[row],
             )
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -351,7 +358,7 @@ def repeated_spans(texts: DataFrame, found: DataFrame, length: int) -> DataFrame
             begin = rows["begin"][keep]
             yield _batch(doc_id=rows["doc_id"][keep], begin=begin, end=begin + rows["size"][keep])
 
-    ranked = _with_anchors(texts, found).mapInArrow(rest, f"doc_id long, begin int, size int, {_DEALT}")
+    ranked = _with_anchors(texts, found).mapInArrow(rest, f"place long, begin int, size int, {_DEALT}")
     return _sort(ranked).mapInArrow(judge, "doc_id long, begin int, end int")
 
 
