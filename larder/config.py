@@ -73,8 +73,9 @@ class MatchConfig:
     relation_priority: tuple[tuple[str, int], ...] = RELATION_PRIORITY
     # Largest alias dictionary turned into an in-expression map; larger ones are joined.
     max_alias_map_entries: int = 50_000
-    # Largest dimension table (rows) given a broadcast hint.
+    # Largest dimension table (rows, and bytes as text) given a broadcast hint.
     max_broadcast_rows: int = 500_000
+    max_broadcast_bytes: int = 128 << 20
     # A recipe term holding more than this share of all list entries is hot:
     # its join rows are spread over ``hot_term_buckets`` salted buckets.  At most
     # 1 / share terms can be hot, which bounds the broadcast list of them.

@@ -2,26 +2,26 @@
 
 Scoring every term against every catalog name would be a cross join.  The
 join below only generates pairs that can reach the threshold ``t``, and loses
-none of them:
+none of them.  Let la, lb be the lengths of the sorted token strings:
 
 * pairs sharing a token are found by an equi-join on exploded tokens; a pair
   sharing several tokens is kept only on its smallest shared token, so no
   pair appears twice;
-* a pair sharing no token scores at most 200*min(la, lb)/(la + lb), with la, lb
-  the lengths of the sorted token strings, so it needs
-  t*max(la, lb) <= (200 - t)*min(la, lb).  Each term is exploded over the
-  short range of catalog lengths that satisfy this and equi-joined on length,
-  keeping only pairs without a shared token.
+* a pair sharing no token scores 200*LCS/(la + lb).  An LCS of l characters
+  has at most la + lb - 2*l gaps, so the strings share 3*l - 1 - (la + lb)
+  character pairs or more, counted with repeats.  Each term is joined to the
+  names on character pairs, and only pairs of strings with enough of them stay;
+* strings so short that this asks for no shared pair (five characters
+  together at t = 80) are joined on their lengths.
 
 The catalog is a dimension table of fixed size (it does not grow with recipes
-or pantries).  After a row-count check it is broadcast, so candidate
-generation and scoring run inside the tasks that hold the terms, with no
-shuffle; above the limit both joins fall back to shuffled joins.
+or pantries).  Each side that is sent is measured first; above the limit the
+same joins are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.config import DEFAULT_CONFIG
@@ -46,6 +46,16 @@ def tagged_characters(s: Column) -> Column:
     )
 
 
+def _with_character_pairs(df: DataFrame, tokens: str) -> DataFrame:
+    """One row per character pair of the token string: ``pair`` and ``copy``, its number among equal pairs."""
+    s = F.array_join(tokens, " ")
+    starts = F.when(F.length(s) > 1, F.sequence(F.lit(1), F.length(s) - 1)).otherwise(F.array().cast("array<int>"))
+    listed = df.select("*", F.transform(starts, lambda i: F.substring(s, i, 2)).alias("__pairs"))
+    exploded = listed.select("*", F.posexplode("__pairs").alias("__i", "pair"))
+    earlier = F.filter(F.slice("__pairs", 1, F.col("__i")), lambda x: x == F.col("pair"))
+    return exploded.select("*", F.size(earlier).alias("copy")).drop("__pairs", "__i")
+
+
 def _tokenized(df: DataFrame, col: str, prefix: str) -> DataFrame:
     staged = df.select("*", split_tokens(F.col(col)).alias(f"{prefix}_tokens"))
     joined = staged.select("*", F.array_join(F.col(f"{prefix}_tokens"), " ").alias("__joined"))
@@ -58,10 +68,11 @@ def _tokenized(df: DataFrame, col: str, prefix: str) -> DataFrame:
 
 def catalog_names(catalog: DataFrame) -> DataFrame:
     """Catalog names with their token arrays and token-string lengths."""
-    return _tokenized(catalog.select("food_normalized", "food_order"), "food_normalized", "n")
+    names = _tokenized(catalog.select("food_normalized", "food_order"), "food_normalized", "n")
+    return materialize(names.where(F.col("n_len") > 0))
 
 
-def _char_bound_reaches(threshold: float) -> Column:
+def _char_bound_reaches(threshold: Column) -> Column:
     """Whether the character bound lets a pair reach ``threshold``.
 
     r(Sa, Sb) = 200 * LCS(Sa, Sb) / (la + lb), and Sa, Sb hold the same
@@ -69,80 +80,101 @@ def _char_bound_reaches(threshold: float) -> Column:
     overlap bounds it from above.
     """
     overlap = F.size(F.array_intersect("t_chars", "n_chars"))
-    return F.lit(200.0) * overlap >= F.lit(float(threshold)) * (F.col("t_len") + F.col("n_len"))
+    return F.lit(200.0) * overlap >= threshold * (F.col("t_len") + F.col("n_len"))
 
 
-def may_reach(threshold: float) -> Column:
+def may_reach(threshold: Column) -> Column:
     """Exact upper-bound test on a tokenized pair: can its score reach ``threshold``?
 
     A token subset scores 100; r(I, Sa) and r(I, Sb) are at most
     200 * len(I) / (len(I) + min(la, lb)); r(Sa, Sb) is bounded by the shared
     characters (``tagged_characters``).
     """
-    thr = float(threshold)
-    if thr <= 0.0:
-        return F.lit(True)
     li = F.length(F.array_join(F.array_intersect("t_tokens", "n_tokens"), " "))
     subset = (F.size(F.array_except("t_tokens", "n_tokens")) == 0) | (
         F.size(F.array_except("n_tokens", "t_tokens")) == 0
     )
-    r_i_reaches = F.lit(200.0) * li >= F.lit(thr) * (li + F.least("t_len", "n_len"))
-    # Pairs without a shared token (most candidates) skip the token-based tests.
-    return (F.arrays_overlap("t_tokens", "n_tokens") & (subset | r_i_reaches)) | _char_bound_reaches(thr)
+    r_i_reaches = F.lit(200.0) * li >= threshold * (li + F.least("t_len", "n_len"))
+    return subset | r_i_reaches | _char_bound_reaches(threshold)
 
 
 PAIR_COLUMNS = ["term", "t_tokens", "t_len", "t_chars", "food_normalized", "food_order", "n_tokens", "n_len", "n_chars"]
 
 
-def candidate_pairs(
-    terms: DataFrame, names: DataFrame, threshold: float, blocking: str = "band", bounded: bool = True
-) -> DataFrame:
-    """Each (term, name) pair that may score >= ``threshold``, exactly once.
+def tokenized_terms(terms: DataFrame) -> DataFrame:
+    """Distinct terms with their token arrays, spread over all cores.
 
-    ``terms`` holds distinct ``term`` values; ``names`` is ``catalog_names``.
-    Besides the token and length rules of the module doc, a pair must pass
-    ``may_reach`` unless ``bounded`` is false (the caller then applies it).  With ``blocking="qgram"`` pairs without a shared token
-    must share a character 3-gram instead of only falling in the length band:
-    far fewer candidates, at the price of missing a few qualifying pairs.
-    Output columns: ``PAIR_COLUMNS``.
+    A term costs far more time than bytes, so partitions sized by bytes would leave most cores idle.
     """
-    thr = float(threshold)
-    t = _tokenized(terms.select("term"), "term", "t").where(F.col("t_len") > 0)
-    n = small_side(names.where(F.col("n_len") > 0))
-
-    n_tok = n.select("*", F.explode("n_tokens").alias("token"))
-    t_tok = t.select("*", F.explode("t_tokens").alias("token"))
-    shared = (
-        t_tok.join(n_tok, "token")
-        .where(
-            (F.col("token") == F.array_min(F.array_intersect("t_tokens", "n_tokens")))
-            & (may_reach(thr) if bounded else F.lit(True))
-        )
-        .select(*PAIR_COLUMNS)
+    spark = terms.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = terms.select("term").distinct().repartition(tasks, "term")
+    return materialize(_tokenized(spread, "term", "t").where(F.col("t_len") > 0))
+
+
+def _token_join(t: DataFrame, n: DataFrame, threshold: Column) -> DataFrame:
+    """Pairs sharing a token that may reach ``threshold``, each on its smallest shared token."""
+    names = small_side(n.select("*", F.explode("n_tokens").alias("token")))
+    return (
+        t.select("*", F.explode("t_tokens").alias("token"))
+        .join(names, "token")
+        .where((F.col("token") == F.array_min(F.array_intersect("t_tokens", "n_tokens"))) & may_reach(threshold))
+    )
+
+
+def _length_join(t: DataFrame, n: DataFrame, threshold: Column) -> DataFrame:
+    """Pairs without a shared token whose lengths and characters let them reach ``threshold``, which is above 0."""
+    shorter = threshold / (F.lit(200.0) - threshold)
+    lengths = F.sequence(
+        F.greatest(F.lit(1), F.floor(F.col("t_len") * shorter).cast("int")), F.ceil(F.col("t_len") / shorter).cast("int")
     )
+    return (
+        t.select("*", F.explode(lengths).alias("n_len"))
+        .join(small_side(n), "n_len")
+        .where(_char_bound_reaches(threshold) & ~F.arrays_overlap("t_tokens", "n_tokens"))
+    )
+
+
+def shared_pair_counts(t: DataFrame, n: DataFrame) -> DataFrame:
+    """(term, food_normalized, t_len, n_len, shared): how many character pairs the two strings share, if any."""
+    words = _with_character_pairs(t.select("term", "t_len", "t_tokens"), "t_tokens").drop("t_tokens")
+    names = _with_character_pairs(n.select("food_normalized", "n_len", "n_tokens"), "n_tokens").drop("n_tokens")
+    return (
+        words.join(small_side(names), ["pair", "copy"])
+        .groupBy("term", "food_normalized", "t_len", "n_len")
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+
+
+def candidate_pairs(t: DataFrame, n: DataFrame, threshold: float, blocking: str = "exact") -> DataFrame:
+    """Each (term, name) pair that may score >= ``threshold``, exactly once.
+
+    ``t`` is ``tokenized_terms``; ``n`` is ``catalog_names``, with distinct names.  The threshold must
+    be above 200/3: below, character pairs bound nothing.
+    With ``blocking="qgram"`` pairs without a shared token must share a
+    character 3-gram instead: fewer rows to join, at the price of missing a
+    few qualifying pairs.  Output columns: ``PAIR_COLUMNS``.
+    """
+    thr = F.lit(float(threshold))
+    pairs_per_character = 3.0 * threshold / 200.0 - 1.0
+    if pairs_per_character <= 0:
+        raise ValueError("the threshold must be above 200/3")
+    shared = _token_join(t, n, thr).select(*PAIR_COLUMNS)
     if blocking == "qgram":
-        band = _qgram_join(t, n).where(_char_bound_reaches(thr) if bounded else F.lit(True))
-    elif thr <= 0.0:
-        # Every name is a candidate: no length bound exists.
-        band = t.crossJoin(n)
-    else:
-        lo_f = thr / (200.0 - thr)
-        hi_f = (200.0 - thr) / thr
-        t_band = t.select(
-            "*",
-            F.explode(
-                F.sequence(
-                    F.greatest(F.lit(1), F.floor(F.col("t_len") * F.lit(lo_f)).cast("int")),
-                    F.ceil(F.col("t_len") * F.lit(hi_f)).cast("int"),
-                )
-            ).alias("n_len"),
-        )
-        band = t_band.join(n, "n_len").where(
-            (F.lit(thr) * F.greatest("t_len", "n_len") <= F.lit(200.0 - thr) * F.least("t_len", "n_len"))
-            & (_char_bound_reaches(thr) if bounded else F.lit(True))
-        )
-    band = band.where(~F.arrays_overlap("t_tokens", "n_tokens")).select(*PAIR_COLUMNS)
-    return shared.unionByName(band)
+        apart = _qgram_join(t, small_side(n)).where(_char_bound_reaches(thr) & ~F.arrays_overlap("t_tokens", "n_tokens"))
+        return shared.unionByName(apart.select(*PAIR_COLUMNS))
+    # Rounded so that a bound of exactly one shared pair is not missed.
+    both = F.col("t_len") + F.col("n_len")
+    asked = F.round(F.lit(pairs_per_character) * both - 1, 6)
+    near = shared_pair_counts(t, n).where((asked > 0) & (F.col("shared") >= asked)).select("term", "food_normalized")
+    apart = (
+        near.join(t, "term")
+        .join(small_side(n), "food_normalized")
+        .where(_char_bound_reaches(thr) & ~F.arrays_overlap("t_tokens", "n_tokens"))
+    )
+    longest = int(round(1 / pairs_per_character, 6))
+    short = _length_join(t.where(F.col("t_len") < longest), n.where(F.col("n_len") < longest), thr).where(asked <= 0)
+    return shared.unionByName(apart.select(*PAIR_COLUMNS)).unionByName(short.select(*PAIR_COLUMNS))
 
 
 def _grams(s: Column) -> Column:
@@ -164,25 +196,29 @@ def _qgram_join(t: DataFrame, n: DataFrame) -> DataFrame:
     )
 
 
+def _scores(pairs: DataFrame) -> DataFrame:
+    """Scores of candidate pairs, which are materialized first.
+
+    They are few, and the boundary stops the optimizer from pushing a score
+    filter into the candidate join, where the score would be computed for
+    every joined row.
+    """
+    return with_token_set_score(materialize(pairs), "t_tokens", "n_tokens")
+
+
 def fuzzy_join(
     terms: DataFrame,
     catalog: DataFrame,
     threshold: float = DEFAULT_CONFIG.fuzzy_threshold,
-    blocking: str = "band",
+    blocking: str = "exact",
 ) -> DataFrame:
     """(term, food_normalized, food_order, score) for every pair scoring >= threshold.
 
-    The pruned candidates are materialized before scoring.  They are few (the
-    bounds keep about one pair in seven hundred), and the boundary stops the
-    optimizer from pushing the score filter into the candidate join, where
-    the score would be computed for every pair of the length band.
-
     ``blocking="qgram"`` gives the approximate join of ``candidate_pairs``:
     every pair scoring 100 shares a token and is still found, and returned
     scores are exact, but a few pairs without a shared 3-gram are missed.
     """
-    pairs = materialize(candidate_pairs(terms.select("term").distinct(), catalog_names(catalog), threshold, blocking))
-    scored = with_token_set_score(pairs, "t_tokens", "n_tokens")
+    scored = _scores(candidate_pairs(tokenized_terms(terms), catalog_names(catalog), threshold, blocking))
     return scored.where(F.col("score") >= F.lit(float(threshold))).select(
         "term", "food_normalized", "food_order", "score"
     )
@@ -218,69 +254,75 @@ def best_matches(expansions: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _characters(s: Column) -> Column:
-    """Distinct characters of ``s`` (the joining space included), sorted."""
-    return F.array_sort(F.array_distinct(F.regexp_extract_all(s, F.lit(r"(?s)(.)"), 1)))
-
+def reached_scores(t: DataFrame, n: DataFrame, tries: int = 3) -> DataFrame:
+    """(term, reached): a score above 0 that some name has with the term.
 
-def positive_pairs(terms: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every (term, name) pair with a score above 0, scored, each once.
-
-    A pair scores above 0 only if its token strings share a character (a
-    shared token or an LCS of at least one), so an equi-join on shared
-    characters finds all of them; a pair is kept on its smallest shared
-    character.
+    Tried are the ``tries`` names that share the largest part of their character pairs with the term,
+    and for each of its characters the shortest name that holds it.  A term without a row has no
+    character in common with any name.
     """
-    t = _tokenized(terms.select("term").distinct(), "term", "t").where(F.col("t_len") > 0)
-    t = t.select("*", _characters(F.array_join("t_tokens", " ")).alias("t_chs"))
-    n = catalog_names(catalog).where(F.col("n_len") > 0)
-    n = small_side(n.select("*", _characters(F.array_join("n_tokens", " ")).alias("n_chs")))
-    joined = t.select("*", F.explode("t_chs").alias("__c")).join(n.select("*", F.explode("n_chs").alias("__c")), "__c")
-    pairs = materialize(
-        joined.where(F.col("__c") == F.array_min(F.array_intersect("t_chs", "n_chs"))).select(*PAIR_COLUMNS)
+    part = F.col("shared") / (F.col("t_len") + F.col("n_len"))
+    order = Window.partitionBy("term").orderBy(part.desc(), "food_normalized")
+    alike = shared_pair_counts(t, n).withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= tries)
+    letters = F.regexp_extract_all(F.array_join("n_tokens", " "), F.lit(r"(?s)(.)"), 1)
+    shortest = (
+        n.select("n_len", "food_normalized", F.explode(F.array_distinct(letters)).alias("letter"))
+        .groupBy("letter")
+        .agg(F.min(F.struct("n_len", "food_normalized")).alias("name"))
+        .select("letter", "name.food_normalized")
     )
-    scored = with_token_set_score(pairs, "t_tokens", "n_tokens")
-    return scored.where(F.col("score") > F.lit(0.0)).select("term", "food_normalized", "food_order", "score")
+    letters = F.regexp_extract_all(F.array_join("t_tokens", " "), F.lit(r"(?s)(.)"), 1)
+    spelled = t.select("term", F.explode(F.array_distinct(letters)).alias("letter")).join(shortest, "letter")
+    tried = alike.select("term", "food_normalized").unionByName(spelled.select("term", "food_normalized")).distinct()
+    pairs = tried.join(t, "term").join(small_side(n), "food_normalized").select(*PAIR_COLUMNS)
+    return _scores(pairs).groupBy("term").agg(F.max("score").alias("reached")).where(F.col("reached") > 0)
 
 
 def best_overall(
-    expansions: DataFrame, catalog: DataFrame, thresholds: tuple[float, ...] = (80.0, 40.0)
+    expansions: DataFrame, catalog: DataFrame, threshold: float = DEFAULT_CONFIG.fuzzy_threshold
 ) -> DataFrame:
     """Per source term, the best pair over all catalog names, whatever its score.
 
-    A search pruned at threshold ``t`` finds every pair scoring ``t`` or more,
-    so a source term with any candidate there has its overall best among
-    them.  Thresholds are tried from high to low on the terms still open.
-    The terms left after the lowest one take their best positive pair
-    (``positive_pairs``); terms without one score 0 with every name, so the
-    ties decide: the original term itself and the catalog's first row.
-    Each level's winners are materialized, since the next level reads them to
-    find the terms still open.
+    A search at ``threshold`` finds every pair scoring that much, so a source
+    term with any pair there has its overall best among them.  Each term still
+    open first scores a few likely names (``reached_scores``); its best pair
+    scores as much or more, so only pairs that can are scored after that.
+    Terms that share no character with any name score 0 with every name, so
+    the ties decide: the original term itself and the catalog's first row.
     """
     expansions = materialize(expansions)
-    open_terms = expansions.select("term").distinct()
-    found = []
-    for t in thresholds:
-        exp = expansions.join(open_terms, "term", "left_semi")
-        words = exp.select(F.col("expanded").alias("term")).distinct()
-        best = materialize(best_matches(exp, fuzzy_join(words, catalog, t)))
-        found.append(best)
-        open_terms = materialize(open_terms.join(best.select(F.col("item_norm").alias("term")), "term", "left_anti"))
-    exp = expansions.join(open_terms, "term", "left_semi")
-    words = exp.select(F.col("expanded").alias("term")).distinct()
-    positive = materialize(best_matches(exp, positive_pairs(words, catalog)))
-    found.append(positive)
+    words = expansions.select(F.col("expanded").alias("term"))
+    found = materialize(best_matches(expansions, fuzzy_join(words, catalog, threshold)))
+    rest = materialize(expansions.join(found.select(F.col("item_norm").alias("term")), "term", "left_anti"))
+
+    n = catalog_names(catalog)
+    t = tokenized_terms(rest.select(F.col("expanded").alias("term")))
+    reached = reached_scores(t, n).withColumnRenamed("term", "expanded")
+    of_source = rest.join(reached, "expanded").groupBy("term").agg(F.max("reached").alias("reached"))
+    # A word of several source terms serves the lowest of them; the margin covers rounding.
+    least = (
+        rest.join(of_source, "term")
+        .groupBy(F.col("expanded").alias("term"))
+        .agg((F.min("reached") * F.lit(1 - 1e-9)).alias("least"))
+    )
+    t = t.join(small_side(least), "term")
+    least = F.col("least")
+    pairs = _token_join(t, n, least).select(*PAIR_COLUMNS).unionByName(_length_join(t, n, least).select(*PAIR_COLUMNS))
+    matches = _scores(pairs).where(F.col("score") > 0).select("term", "food_normalized", "food_order", "score")
+    positive = materialize(best_matches(rest, matches))
+
     first = catalog.select(F.min(F.struct("food_order", "food_normalized")).alias("f")).scalar()
-    zero = open_terms.join(positive.select(F.col("item_norm").alias("term")), "term", "left_anti").select(
-        F.col("term").alias("item_norm"),
-        F.col("term"),
-        F.lit("original").alias("relation"),
-        first["food_normalized"].alias("food_normalized"),
-        first["food_order"].alias("food_order"),
-        F.lit(0.0).alias("score"),
+    zero = (
+        rest.select("term")
+        .distinct()
+        .join(positive.select(F.col("item_norm").alias("term")), "term", "left_anti")
+        .select(
+            F.col("term").alias("item_norm"),
+            F.col("term"),
+            F.lit("original").alias("relation"),
+            first["food_normalized"].alias("food_normalized"),
+            first["food_order"].alias("food_order"),
+            F.lit(0.0).alias("score"),
+        )
     )
-    found.append(zero.where(F.col("food_order").isNotNull()))
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+    return found.unionByName(positive).unionByName(zero.where(F.col("food_order").isNotNull()))

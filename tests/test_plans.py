@@ -31,7 +31,7 @@ def test_top_recipes_uses_group_limit(spark, small_dir):
 def test_fuzzy_join_broadcasts_catalog_without_cross_join(spark, small_dir):
     inp = Inputs(spark, small_dir)
     terms = inp.nutrition_items.select(F.col("item_norm").alias("term"))
-    plan = _plan(fuzzy.candidate_pairs(terms.distinct(), fuzzy.catalog_names(inp.catalog), 80.0))
+    plan = _plan(fuzzy.candidate_pairs(fuzzy.tokenized_terms(terms), fuzzy.catalog_names(inp.catalog), 80.0))
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert not any(n in plan for n in PYTHON_NODES)
@@ -75,3 +75,26 @@ def test_salted_coverage_equals_unsalted(spark, small_dir):
     assert recommend.hot_terms(inp.recipe_terms, 1e-6).count() > 0
     cols = ["pantry_id", "recipe_id", "matched", "total", "match_score"]
     assert spark_rows(plain, cols) == spark_rows(salted, cols)
+
+
+def test_short_and_repetitive_words_keep_all_fuzzy_pairs(spark):
+    from model import token_set_score
+
+    words = ["a", "b", "ab", "ba", "abc", "abd", "aab", "aaaa", "aaab", "abab", "ababab", "bababa", "banana",
+             "bananas", "ananas", "ab ba", "ba ab c", "xyz", "onion ring", "onions rings", "ring"]
+    names = [w for w in words if w != "xyz"]
+    terms = spark.createDataFrame([(w,) for w in words], "term string")
+    catalog = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "food_normalized string, food_order long")
+    for threshold in (70.0, 80.0, 100.0):
+        want = {(w, n) for w in words for n in names if token_set_score(w, n) >= threshold}
+        got = [(r.term, r.food_normalized) for r in fuzzy.fuzzy_join(terms, catalog, threshold).collect()]
+        assert len(got) == len(set(got)) and set(got) == want
+
+    # The best name is found at any score; a word without a common character takes the first row with score 0.
+    few = catalog.where("food_normalized in ('banana', 'onion ring', 'abc')")
+    expansions = terms.selectExpr("term", "term as expanded", "'original' as relation", "4 as priority")
+    got = {r.item_norm: (r.score, r.food_normalized) for r in fuzzy.best_overall(expansions, few).collect()}
+    order = [n for n in names if n in ("banana", "onion ring", "abc")]
+    for w in words:
+        score, name = max(((token_set_score(w, n), n) for n in order), key=lambda x: (x[0], -order.index(x[1])))
+        assert abs(got[w][0] - score) < 1e-9 and got[w][1] == name
