@@ -7,7 +7,7 @@ only shuffle is the deduplication; every text step is a projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.config import DEFAULT_CONFIG, RECIPE_EXPORT_COLUMNS, MatchConfig
@@ -81,17 +81,21 @@ def prepare_recipes(raw: DataFrame, aliases: AliasLookup, max_minutes: int | Non
     return build_master(filter_max_minutes(distinct_rows(raw), limit), aliases)
 
 
-def prep_stats(raw: DataFrame, max_minutes: int = DEFAULT_CONFIG.max_minutes) -> DataFrame:
-    """Raw size, distinct rows, rows skipped as too slow and rows kept, in one pass."""
-    counted = dedup_rows(raw)
+def stats_columns(raw_columns: int, max_minutes: int) -> list[Column]:
+    """Aggregates over ``dedup_rows`` that tell what the preparation does."""
     slow = F.col("minutes").isNotNull() & (F.col("minutes") > F.lit(max_minutes))
-    return counted.agg(
+    return [
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("raw_rows"),
-        F.lit(len(raw.columns)).cast("int").alias("raw_columns"),
+        F.coalesce(F.max(F.lit(raw_columns)), F.lit(raw_columns)).cast("int").alias("raw_columns"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
         F.count_if(slow).cast("bigint").alias("skipped_rows"),
         F.count_if(~slow).cast("bigint").alias("kept_rows"),
-    )
+    ]
+
+
+def prep_stats(raw: DataFrame, max_minutes: int = DEFAULT_CONFIG.max_minutes) -> DataFrame:
+    """Raw size, distinct rows, rows skipped as too slow and rows kept, in one pass."""
+    return dedup_rows(raw).agg(*stats_columns(len(raw.columns), max_minutes))
 
 
 def current_versions(raw: DataFrame) -> DataFrame:

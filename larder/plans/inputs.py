@@ -67,8 +67,11 @@ class Inputs:
 
     @cached_property
     def current_master(self) -> DataFrame:
-        """One master row per recipe id from its current version."""
-        return materialize(prepare.current_master(self.raw, self.aliases))
+        """One master row per recipe id from its current version.
+
+        Not materialized: jobs on entries read ``recipe_terms``, and the texts are only joined to results.
+        """
+        return prepare.current_master(self.raw, self.aliases)
 
     @cached_property
     def recipe_terms(self) -> DataFrame:

@@ -7,7 +7,7 @@ write a table put it under the cluster's shared folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,12 +27,17 @@ from larder.sources.tables import RAW_RECIPES
 def prepare_master_recipes(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Read all shards, remove repeats, keep quick recipes, clean and write the master table.
 
-    The preparation counts are written beside it (``<path>_stats``).
+    The preparation counts are taken in the same pass and written beside it (``<path>_stats``).
     """
     inp = Inputs(spark, data_dir)
     path = output_path or new_table_path(spark, "master")
-    inp.master.write.mode("overwrite").parquet(path)
-    prepare.prep_stats(inp.raw, inp.cfg.max_minutes).write.mode("overwrite").parquet(f"{path}_stats")
+    limit = inp.cfg.max_minutes
+    counts = Observation("preparation")
+    rows = prepare.dedup_rows(inp.raw).observe(counts, *prepare.stats_columns(len(inp.raw.columns), limit))
+    master = prepare.build_master(prepare.filter_max_minutes(rows, limit), inp.aliases)
+    master.write.mode("overwrite").parquet(path)
+    schema = "raw_rows long, raw_columns int, distinct_rows long, skipped_rows long, kept_rows long"
+    spark.createDataFrame([counts.get], schema).write.mode("overwrite").parquet(f"{path}_stats")
     return spark.read.parquet(path)
 
 
