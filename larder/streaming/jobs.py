@@ -118,7 +118,7 @@ def start_recommend_recipes(
 ) -> StreamingQuery:
     """Answer pantry requests from ``source`` with their top recipes into ``output``."""
     inp = Inputs(spark, data_dir)
-    recipe_terms, master, lex, aliases = inp.recipe_terms, inp.current_master, inp.lexicon, inp.aliases
+    recipe_terms, master, lex, aliases = inp.recipe_terms, materialize(inp.current_master), inp.lexicon, inp.aliases
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         items = materialize(pantry.recommend_items(batch, aliases))
