@@ -9,6 +9,11 @@ Documents with equal sets are one entry of the forest. Orders are range partitio
 document, so a large group of near copies is spread over many tasks. Candidates that hang together
 are compared in blocks of bounded size, all with all within a block, and each text travels only to
 blocks in which it has a candidate.
+
+Links cannot leave such a set of candidates, but in a crowded one two similar documents need not be
+neighbours in any order. Sets of more than one block are therefore completed by a prefix filter:
+similar documents share one of their rarest shingles, so each text also travels to the blocks that
+hold one of these in a document of similar size that is not yet in its group.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.components import components
@@ -141,19 +146,93 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         lowest = found
 
 
+def _meeting(a: str, b: str) -> Column:
+    return F.xxhash64(F.least(a, b), F.greatest(a, b)).alias("meeting")
+
+
+def _part(size: str) -> Column:
+    """Deals ``size`` documents to blocks by their id."""
+    return F.pmod(F.xxhash64("id"), F.ceil(F.col(size) / _BLOCK).cast("long"))
+
+
 def confirmed(candidates: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between documents whose full shingle sets are similar enough."""
+    """Links between documents whose full shingle sets are similar enough.
+
+    These connect all similar documents that candidates connect, directly or through others.
+    """
     candidates = materialize(candidates)
     hang = components(candidates)
     sizes = hang.groupBy("component").agg(F.count("*").alias("n"))
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / _BLOCK).cast("long"))
-    blocks = materialize(hang.join(sizes, "component").select("id", F.xxhash64("component", part).alias("block")))
+    blocks = materialize(hang.join(sizes, "component").select("id", "n", F.xxhash64("component", _part("n")).alias("block")))
     ends = candidates.join(blocks.select(F.col("id").alias("a"), F.col("block").alias("block_a")), "a").join(
         blocks.select(F.col("id").alias("b"), F.col("block").alias("block_b")), "b"
     )
-    pair = F.xxhash64(F.least("block_a", "block_b"), F.greatest("block_a", "block_b")).alias("meeting")
-    meetings = ends.select(F.explode(F.array("a", "b")).alias("doc_id"), pair).distinct()
-    bins = max(blocks.count() // _BLOCK, 1)
+    meetings = ends.select(F.explode(F.array("a", "b")).alias("doc_id"), _meeting("block_a", "block_b")).distinct()
+    links = materialize(compared(meetings, blocks.count(), documents, words, percent))
+    crowded = blocks.where(F.col("n") > _BLOCK).select("id")
+    if crowded.isEmpty():
+        return links
+    meetings = materialize(remaining_meetings(crowded, links, documents, words, percent))
+    return links.union(compared(meetings, meetings.count(), documents, words, percent))
+
+
+def rare_shingles(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """For each document the rarest of its shingles, of which similar documents share at least one.
+
+    A set of n shingles has at least ``percent`` percent of n in common with a similar one, so one of
+    the others and one more is common to both, in any order that is the same for all documents.
+    Shingles of a single document come first in this order and are left out.
+    """
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column("text"))
+            for i, j in runs(offsets):
+                sets = shingle_sets(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], words)
+                sizes = np.array([len(x) for x in sets])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.repeat(batch.column("id").to_numpy()[i:j], sizes)),
+                        pa.array(np.repeat(sizes, sizes)),
+                        pa.array(np.concatenate(sets).view(np.int64)),
+                    ],
+                    names=["id", "size", "shingle"],
+                )
+
+    every = materialize(documents.select("id", "text").mapInArrow(explode, "id long, size long, shingle long"))
+    times = every.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    of_document = Window.partitionBy("id")
+    place = F.row_number().over(of_document.orderBy("times", "shingle")) + F.col("size") - F.count("*").over(of_document)
+    ranked = every.join(times, "shingle").withColumn("place", place)
+    return ranked.where(F.col("place") <= F.floor(F.col("size") * (100 - percent) / 100) + 1).select("id", "size", "shingle")
+
+
+def remaining_meetings(crowded: DataFrame, links: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Where to compare crowded documents, so that no link between two of the groups found so far is missed.
+
+    A large group has blocks of its own, which need not meet each other. Other documents share blocks
+    with those of similar size.
+    """
+    texts = documents.select(F.col("doc_id").alias("id"), "text").join(crowded, "id")
+    rare = materialize(rare_shingles(texts, words, percent))
+    known = crowded.join(components(links), "id", "left").select("id", F.coalesce("component", "id").alias("group"))
+    known = known.join(known.groupBy("group").agg(F.count("*").alias("members")), "group")
+    pool = F.when(F.col("members") > _BLOCK, F.xxhash64("group")).otherwise(F.round(F.log("size") * 5).cast("long"))
+    pooled = rare.select("id", "size").distinct().join(known, "id").withColumn("pool", pool)
+    pooled = pooled.join(pooled.groupBy("pool").agg(F.count("*").alias("n")), "pool")
+    blocks = pooled.select("id", "group", F.xxhash64("pool", _part("n")).alias("block"))
+    entries = materialize(rare.join(blocks, "id"))
+    held = entries.groupBy("shingle", F.col("block").alias("other")).agg(
+        F.min("group").alias("first"), F.max("group").alias("last"), F.min("size").alias("least"), F.max("size").alias("most")
+    )
+    new = (F.col("first") != F.col("group")) | (F.col("last") != F.col("group"))
+    similar = (100 * F.col("most") >= percent * F.col("size")) & (100 * F.col("size") >= percent * F.col("least"))
+    return entries.join(held, "shingle").where(new & similar).select(F.col("id").alias("doc_id"), _meeting("block", "other")).distinct()
+
+
+def compared(meetings: DataFrame, size: int, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links among the documents of each meeting, in tasks for about ``size`` documents in all."""
+    bins = max(size // _BLOCK, 1)
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("meeting", "ascending"), ("doc_id", "ascending")]).combine_chunks()
