@@ -19,7 +19,11 @@ def _kept(docs: DataFrame, decided: DataFrame) -> DataFrame:
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told: null and empty texts, and those without letters."""
+    """Drops documents whose language cannot be told: null and empty texts, and those without letters.
+
+    Only the prediction ``und`` rejects a document, and only if the table has labels to learn languages from;
+    without any, every document with a letter stays.
+    """
     return language.keep_identified(docs, language.train(docs))
 
 

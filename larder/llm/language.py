@@ -150,12 +150,15 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents, with all their columns, whose language the model can tell."""
+    """The documents, with all their columns, whose text has a letter.
+
+    The model tells a language for each of these. If it knows none, they are kept all the same.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            told = pa.array([name != UNDETERMINED for name in _predicted(model, batch)[0]], pa.bool_())
-            yield batch.filter(told).select(columns)
+            told = [name != UNDETERMINED for name in _predicted(model, batch)[0]]
+            yield batch.filter(pa.array(told, pa.bool_()) if model.languages else batch.column("_letters")).select(columns)
 
     columns = documents.columns
     return documents.withColumn("_letters", has_letter(F.col("text"))).mapInArrow(keep, documents.schema)
