@@ -27,7 +27,7 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
 
 _IDENTIFIER = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
-_LEAST = 20  # characters of a string that is judged by the models
+_SHORT = 20  # a string of fewer characters needs as high a log ratio in all as one of this length
 _CLASS = np.zeros(128, np.int64)
 for _k, _c in enumerate("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"):
     _CLASS[ord(_c)] = _k
@@ -47,9 +47,9 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def other_identifiers(text: str, spans: list[Span], least: int) -> list[tuple[int, int]]:
-    """Long identifiers that overlap none of the spans."""
-    found = ((m.start(), m.end()) for m in _IDENTIFIER.finditer(text) if m.end() - m.start() >= least)
+def other_identifiers(text: str, spans: list[Span]) -> list[tuple[int, int]]:
+    """Identifiers of 12 characters or more that overlap none of the spans."""
+    found = ((m.start(), m.end()) for m in _IDENTIFIER.finditer(text))
     return [(a, b) for a, b in found if all(b <= start or a >= end for start, _, end in spans)]
 
 
@@ -70,7 +70,7 @@ def step_counts(texts: DataFrame) -> DataFrame:
                 values = (ASSIGN.fullmatch(text, a, b)[2] if kind == 0 else text[a:b] for a, kind, b in spans)
                 for value in values:
                     np.add.at(table[0], steps(value), 1)
-                for a, b in other_identifiers(text, spans, 12):
+                for a, b in other_identifiers(text, spans):
                     np.add.at(table[1], steps(text[a:b]), 1)
         seen = np.flatnonzero(table.any(axis=0))
         yield pa.RecordBatch.from_arrays(
@@ -108,7 +108,8 @@ def find_secrets(documents: DataFrame, ratios: np.ndarray, threshold: float = 0.
 
     Returns ``doc_id``, the numbers of pattern matches ``n_assign``, ``n_access`` and ``n_hex``,
     ``base_sha256`` (of the list of pattern matches, as in ``spans``) and ``spans``, which also has
-    the strings whose log ratio per character is at least ``threshold``. Null counts as empty.
+    the strings of 12 characters or more whose log ratio per character is at least ``threshold``, or
+    accordingly more in those under 20 characters. Null counts as empty.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +119,9 @@ def find_secrets(documents: DataFrame, ratios: np.ndarray, threshold: float = 0.
                 text = text.as_py() or ""
                 spans = pattern_spans(text)
                 looks = [
-                    (a, 3, b) for a, b in other_identifiers(text, spans, _LEAST) if ratios[steps(text[a:b])].mean() >= threshold
+                    (a, 3, b)
+                    for a, b in other_identifiers(text, spans)
+                    if ratios[steps(text[a:b])].mean() >= threshold * max(1, _SHORT / (b - a))
                 ]
                 kinds = [kind for _, kind, _ in spans]
                 digest = hashlib.sha256(_listed(spans).encode()).hexdigest()
