@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import (
+    collocations,
     cover_tree,
     digest_index,
     language,
+    line_quality,
     mixing,
     near_copies,
     repeated_passages,
@@ -21,6 +23,7 @@ from larder.llm import (
     sentence_pieces,
     shards,
     toxicity,
+    vector_codes,
 )
 
 
@@ -98,3 +101,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     found = language.identify(documents, language.train(documents.where(_fold(4) != 2)))
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts that tell poor texts, and which documents are mostly content."""
+    documents = _table(spark, data_dir, "documents")
+    return line_quality.judge(documents, line_quality.train(documents, _table(spark, data_dir, "labels")))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than by chance."""
+    return collocations.mine_phrases(_table(spark, data_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings and the error that they make."""
+    return vector_codes.compress(_table(spark, data_dir, "embeddings"))

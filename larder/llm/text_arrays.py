@@ -95,9 +95,12 @@ class Names:
         return (self._sums[length:] - self._sums[:count]) * self._inverse[:count]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each text the index of its first word (end last)."""
-    inside = ~IS_SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text the index of its first word (end last).
+
+    Words lie between bytes that ``gaps`` marks, a table of 256 truth values.
+    """
+    inside = ~gaps[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
