@@ -32,7 +32,7 @@ _IS_GAP = _IS_BREAK | np.isin(np.arange(256), list(b" \t"))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS = 27  # a sieve takes 16 MB, whatever the size of the corpus
 _TILE_BITS = 15  # bits of a sieve that one row holds
-_RUN = 1 << 22  # bytes of text that are looked at together
+_RUN = 1 << 21  # bytes of text that are looked at together
 _PENDING = 1 << 21  # fingerprints that a task collects before it counts them
 
 
@@ -83,8 +83,12 @@ class _Words:
             ids[i] = others.setdefault(self.data[self.starts[i] : self.ends[i]].tobytes(), len(first) + len(others))
         return ids
 
-    def spelled(self, at: int, size: int) -> str:
-        return b" ".join(self.data[a:b].tobytes() for a, b in zip(self.starts[at : at + size], self.ends[at : at + size], strict=True)).decode()
+    def spelled(self, at: np.ndarray, size: int) -> list[str]:
+        """The phrases of ``size`` words that begin with these words, with one space between words."""
+        text = self.data.tobytes()
+        parts = (zip(self.starts[at + k].tolist(), self.ends[at + k].tolist(), strict=True) for k in range(size))
+        columns = [[text[a:b] for a, b in part] for part in parts]
+        return [b" ".join(words).decode() for words in zip(*columns, strict=True)]
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, list[str]]]:
@@ -163,7 +167,7 @@ def phrase_counts(documents: DataFrame, most: int, least: int, sieved: int = 3)
                 heads = np.concatenate([at[first], at[~same]])
                 yield rows(
                     names[found.text[heads]],
-                    [found.spelled(i, size) for i in heads.tolist()],
+                    found.spelled(heads, size),
                     np.concatenate([times, np.ones(len(heads) - len(first), np.int64)]),
                 )
 
