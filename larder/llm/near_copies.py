@@ -6,36 +6,38 @@ prefixes there are, however crowded the region is: the depth adapts by itself. N
 share at least ``least_depth`` values are candidates, which are then compared on their full sets.
 
 Documents with equal sets are one entry of the forest. Orders are range partitioned down to the
-document, so a large group of near copies is spread over many tasks. Candidates that hang together
-are compared in blocks of bounded size, all with all within a block, and each text travels only to
-blocks in which it has a candidate.
-
-Links cannot leave such a set of candidates, but in a crowded one two similar documents need not be
-neighbours in any order. Sets of more than one block are therefore completed by a prefix filter:
-similar documents share one of their rarest shingles, so each text also travels to the blocks that
-hold one of these in a document of similar size that is not yet in its group.
+document, so a large group of near copies is spread over many tasks. Links cannot leave a set of
+candidates that hang together, so each set is compared all with all, and every text travels once.
+
+Sets of more than a thousand documents are crowded. There each tree cuts its order into regions: the
+prefix that documents of a region share is as long as it has to be for a region to stay small. All
+documents of a region are compared, in some trees at a time, until further trees add no link between
+groups. Work grows with the documents times these rounds, not with the square of a crowd.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.components import components
 from larder.llm.text_arrays import mixed, runs, shingle_sets, utf8
+from larder.operators.dimension import small_side
 from larder.session import materialize
 
 _DEPTH = 8  # values of a tree's signature; each takes two bytes
-_BLOCK = 256  # documents of a block
+_REGION = 1024  # documents that are compared all with all
+_RARE = 64  # holders of a shingle up to which they are paired one by one
 
 
-def signatures(documents: DataFrame, words: int, trees: int) -> DataFrame:
+def signatures(documents: DataFrame, words: int, trees: int, seed: int = 0) -> DataFrame:
     """Size, fingerprint and MinHash signatures of each document's shingle set."""
-    rng = np.random.default_rng(trees)
+    rng = np.random.default_rng(trees + seed)
     factors = (rng.integers(1, 2**62, trees * _DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1))[:, None]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,14 +126,20 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     sizes = np.array([len(x) for x in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = times > 1
-    number = np.cumsum(shared) - 1
-    inside = shared[column]
-    owner, column = owner[inside], number[column[inside]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    common = np.zeros((len(sets), len(sets)))
-    for start in range(0, int(shared.sum()), 4096):
+    rare = times[column] <= _RARE
+    few, of = owner[rare], column[rare]
+    common = np.zeros(len(sets) ** 2, np.int64)
+    for k in range(1, min(_RARE, len(few))):
+        same = of[k:] == of[:-k]
+        if not same.any():
+            break
+        common += np.bincount(few[:-k][same] * len(sets) + few[k:][same], minlength=len(common))
+    common = common.reshape(len(sets), -1).astype(float)
+    common += common.T
+    owner, column = owner[~rare], (np.cumsum(times > _RARE) - 1)[column[~rare]]
+    for start in range(0, int((times > _RARE).sum()), 4096):
         a, b = np.searchsorted(column, [start, start + 4096])
         table = np.zeros((len(sets), 4096), np.float32)
         table[owner[a:b], column[a:b] - start] = 1
@@ -146,93 +154,71 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         lowest = found
 
 
-def _meeting(a: str, b: str) -> Column:
-    return F.xxhash64(F.least(a, b), F.greatest(a, b)).alias("meeting")
-
-
-def _part(size: str) -> Column:
-    """Deals ``size`` documents to blocks by their id."""
-    return F.pmod(F.xxhash64("id"), F.ceil(F.col(size) / _BLOCK).cast("long"))
-
-
-def confirmed(candidates: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+def confirmed(candidates: DataFrame, signed: DataFrame, documents: DataFrame, words: int, percent: int, trees: int) -> DataFrame:
     """Links between documents whose full shingle sets are similar enough.
 
     These connect all similar documents that candidates connect, directly or through others.
     """
-    candidates = materialize(candidates)
     hang = components(candidates)
     sizes = hang.groupBy("component").agg(F.count("*").alias("n"))
-    blocks = materialize(hang.join(sizes, "component").select("id", "n", F.xxhash64("component", _part("n")).alias("block")))
-    ends = candidates.join(blocks.select(F.col("id").alias("a"), F.col("block").alias("block_a")), "a").join(
-        blocks.select(F.col("id").alias("b"), F.col("block").alias("block_b")), "b"
-    )
-    meetings = ends.select(F.explode(F.array("a", "b")).alias("doc_id"), _meeting("block_a", "block_b")).distinct()
-    links = materialize(compared(meetings, blocks.count(), documents, words, percent))
-    crowded = blocks.where(F.col("n") > _BLOCK).select("id")
-    if crowded.isEmpty():
-        return links
-    meetings = materialize(remaining_meetings(crowded, links, documents, words, percent))
-    return links.union(compared(meetings, meetings.count(), documents, words, percent))
-
-
-def rare_shingles(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """For each document the rarest of its shingles, of which similar documents share at least one.
-
-    A set of n shingles has at least ``percent`` percent of n in common with a similar one, so one of
-    the others and one more is common to both, in any order that is the same for all documents.
-    Shingles of a single document come first in this order and are left out.
-    """
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = utf8(batch.column("text"))
-            for i, j in runs(offsets):
-                sets = shingle_sets(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], words)
-                sizes = np.array([len(x) for x in sets])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(batch.column("id").to_numpy()[i:j], sizes)),
-                        pa.array(np.repeat(sizes, sizes)),
-                        pa.array(np.concatenate(sets).view(np.int64)),
-                    ],
-                    names=["id", "size", "shingle"],
-                )
-
-    every = materialize(documents.select("id", "text").mapInArrow(explode, "id long, size long, shingle long"))
-    times = every.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
-    of_document = Window.partitionBy("id")
-    place = F.row_number().over(of_document.orderBy("times", "shingle")) + F.col("size") - F.count("*").over(of_document)
-    ranked = every.join(times, "shingle").withColumn("place", place)
-    return ranked.where(F.col("place") <= F.floor(F.col("size") * (100 - percent) / 100) + 1).select("id", "size", "shingle")
-
+    hang = materialize(hang.join(sizes, "component"))
+    small = hang.where(F.col("n") <= _REGION).select(F.col("id").alias("doc_id"), F.xxhash64("component").alias("meeting"))
+    links = materialize(compared(small, documents, words, percent))
+    crowded = hang.where(F.col("n") > _REGION).select("id", "component")
+    return links if crowded.isEmpty() else links.union(crowded_links(crowded, signed, documents, words, percent, trees))
 
-def remaining_meetings(crowded: DataFrame, links: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Where to compare crowded documents, so that no link between two of the groups found so far is missed.
 
-    A large group has blocks of its own, which need not meet each other. Other documents share blocks
-    with those of similar size.
+def crowded_links(
+    crowded: DataFrame, signed: DataFrame, documents: DataFrame, words: int, percent: int, trees: int, together: int = 4
+) -> DataFrame:
+    """Links among crowded documents (``id``, ``component``), from ``together`` trees at a time until they add none."""
+    texts = materialize(documents.select("doc_id", "text").join(crowded.select(F.col("id").alias("doc_id")), "doc_id"))
+    groups = crowded.select("id", F.col("id").alias("group"))
+    links = None
+    for tree in itertools.count(0, together):
+        if tree and tree % trees == 0:
+            signed = materialize(signatures(texts, words, trees, tree))
+        labels = crowded.join(signed.select(F.col("doc_id").alias("id"), "signed"), "id")
+        meetings = regions(labels, [k % trees for k in range(tree, tree + together)])
+        found = materialize(compared(meetings, texts, words, percent))
+        ends = found.join(groups.withColumnRenamed("id", "a"), "a").join(groups.select(F.col("id").alias("b"), F.col("group").alias("other")), "b")
+        if ends.where("group <> other").isEmpty():
+            return found if links is None else links
+        links = found if links is None else links.union(found)
+        known = components(links)
+        groups = materialize(crowded.join(known.withColumnRenamed("component", "group"), "id", "left").select("id", "component", F.coalesce("group", "id").alias("group")))
+        split = groups.groupBy("component").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first <> last")
+        crowded = materialize(groups.join(split.select("component"), "component", "left_semi").select("id", "component"))
+        groups = groups.select("id", "group")
+
+
+def regions(labels: DataFrame, trees: list[int], most: int = _REGION) -> DataFrame:
+    """Where documents meet in each tree: those that share a prefix just long enough for at most ``most`` of them.
+
+    ``labels`` has ``id``, ``component`` and ``signed``. Documents that share whole labels are dealt to regions by their id.
+    Returns ``doc_id`` and ``meeting``.
     """
-    texts = documents.select(F.col("doc_id").alias("id"), "text").join(crowded, "id")
-    rare = materialize(rare_shingles(texts, words, percent))
-    known = crowded.join(components(links), "id", "left").select("id", F.coalesce("component", "id").alias("group"))
-    known = known.join(known.groupBy("group").agg(F.count("*").alias("members")), "group")
-    pool = F.when(F.col("members") > _BLOCK, F.xxhash64("group")).otherwise(F.round(F.log("size") * 5).cast("long"))
-    pooled = rare.select("id", "size").distinct().join(known, "id").withColumn("pool", pool)
-    pooled = pooled.join(pooled.groupBy("pool").agg(F.count("*").alias("n")), "pool")
-    blocks = pooled.select("id", "group", F.xxhash64("pool", _part("n")).alias("block"))
-    entries = materialize(rare.join(blocks, "id"))
-    held = entries.groupBy("shingle", F.col("block").alias("other")).agg(
-        F.min("group").alias("first"), F.max("group").alias("last"), F.min("size").alias("least"), F.max("size").alias("most")
+    width = 2 * _DEPTH
+    rows = labels.select("id", "component", F.explode(F.array(*map(F.lit, trees))).alias("tree"), "signed").select(
+        "id", "component", "tree", F.expr(f"substring(signed, tree * {width} + 1, {width})").alias("label")
+    )
+    key = F.xxhash64("component", "tree", F.expr("substring(label, 1, 2 * depth)")).alias("key")
+    prefixes = rows.withColumn("depth", F.explode(F.sequence(F.lit(1), F.lit(_DEPTH)))).select("*", key)
+    large = small_side(prefixes.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > most))
+    placed = (
+        prefixes.join(large, "key", "left")
+        .groupBy("id", "component", "tree", "label")
+        .agg(F.min(F.when(F.col("n").isNull(), F.col("depth"))).alias("depth"), F.min("n").alias("n"))
     )
-    new = (F.col("first") != F.col("group")) | (F.col("last") != F.col("group"))
-    similar = (100 * F.col("most") >= percent * F.col("size")) & (100 * F.col("size") >= percent * F.col("least"))
-    return entries.join(held, "shingle").where(new & similar).select(F.col("id").alias("doc_id"), _meeting("block", "other")).distinct()
+    deal = F.when(F.col("depth").isNull(), F.pmod(F.xxhash64("id", "tree"), F.ceil(F.col("n") / most).cast("long")))
+    place = F.expr(f"substring(label, 1, 2 * coalesce(depth, {_DEPTH}))")
+    return placed.select(F.col("id").alias("doc_id"), F.xxhash64("component", "tree", place, deal).alias("meeting"))
 
 
-def compared(meetings: DataFrame, size: int, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links among the documents of each meeting, in tasks for about ``size`` documents in all."""
-    bins = max(size // _BLOCK, 1)
+def compared(meetings: DataFrame, documents: DataFrame, words: int, percent: int, per_bin: int = 256) -> DataFrame:
+    """Links among the documents of each meeting; meetings of about ``per_bin`` documents share a task's memory."""
+    meetings = materialize(meetings)
+    bins = meetings.count() // per_bin + 1
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("meeting", "ascending"), ("doc_id", "ascending")]).combine_chunks()
@@ -266,7 +252,7 @@ def group_near_copies(
     first = filled.groupBy("print", "n_shingles").agg(F.min("doc_id").alias("first"))
     equal = materialize(filled.select("doc_id", "print", "n_shingles").join(first, ["print", "n_shingles"]).select("doc_id", "first"))
     entries = signed.join(equal.where("doc_id = first").select("doc_id"), "doc_id")
-    links = confirmed(neighbours(entries.select("doc_id", "signed"), trees, least_depth), documents, words, percent)
+    links = confirmed(neighbours(entries.select("doc_id", "signed"), trees, least_depth), signed, documents, words, percent, trees)
     groups = components(links)
     merged = equal.join(groups, F.col("first") == F.col("id"), "left")
     merged = merged.select("doc_id", F.coalesce("component", "first").alias("group"))
