@@ -172,7 +172,7 @@ def crowded_links(
     crowded: DataFrame, signed: DataFrame, documents: DataFrame, words: int, percent: int, trees: int, together: int = 4
 ) -> DataFrame:
     """Links among crowded documents (``id``, ``component``), from ``together`` trees at a time until they add none."""
-    texts = materialize(documents.select("doc_id", "text").join(crowded.select(F.col("id").alias("doc_id")), "doc_id"))
+    texts = materialize(documents.select("doc_id", "text").join(small_side(crowded.select(F.col("id").alias("doc_id"))), "doc_id"))
     groups = crowded.select("id", F.col("id").alias("group"))
     links = None
     for tree in itertools.count(0, together):
@@ -230,7 +230,7 @@ def compared(meetings: DataFrame, documents: DataFrame, words: int, percent: int
             lowest.append(ids[a:b][linked_sets(sets, percent)])
         return pa.table({"a": ids, "b": np.concatenate(lowest)})
 
-    texts = documents.select("doc_id", "text").join(meetings, "doc_id")
+    texts = documents.select("doc_id", "text").join(small_side(meetings), "doc_id")
     found = texts.withColumn("bin", F.pmod("meeting", F.lit(bins))).groupBy("bin").applyInArrow(compare, "a long, b long")
     return found.where("a <> b")
 
