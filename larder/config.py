@@ -76,11 +76,9 @@ class MatchConfig:
     # Largest dimension table (rows, and bytes as text) given a broadcast hint.
     max_broadcast_rows: int = 500_000
     max_broadcast_bytes: int = 128 << 20
-    # A recipe term holding more than this share of all list entries is hot:
-    # its join rows are spread over ``hot_term_buckets`` salted buckets.  At most
-    # 1 / share terms can be hot, which bounds the broadcast list of them.
-    hot_term_share: float = 0.01
-    hot_term_buckets: int = 32
+    # Rows of one term that a task of the recipe join takes from either side; more
+    # frequent terms are spread over as many tasks as that asks for.
+    join_cell_rows: int = 32_768
 
 
 DEFAULT_CONFIG = MatchConfig()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from larder.config import DEFAULT_CONFIG
 from larder.functions.aliases import AliasLookup
 from larder.operators.dimension import fits
+from larder.operators.skew import spread_join
 from larder.session import materialize
 
 RELATIONSHIP_TYPE = "map<string,struct<user_item:string,relation:string>>"
@@ -53,75 +54,20 @@ def recipe_terms(master: DataFrame, aliases: AliasLookup) -> DataFrame:
     return with_term.select(F.col("recipe_id"), F.col("pos").cast("int"), "ingredient", "term", "total")
 
 
-def hot_terms(
-    terms: DataFrame,
-    share: float = DEFAULT_CONFIG.hot_term_share,
-    max_buckets: int = DEFAULT_CONFIG.hot_term_buckets,
-) -> DataFrame:
-    """Recipe terms holding more than ``share`` of all list entries, with their bucket count.
-
-    At most 1 / share terms qualify, which bounds the broadcast list.  A term
-    gets one bucket per ``share`` of the entries it holds (at least 2, at most
-    ``max_buckets``), so a term held by a third of all entries is spread widely
-    while a barely hot one is copied little.  Counting is a partial
-    aggregation, combined inside each task before the shuffle.
-    """
-    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
-    per_bucket = F.lit(float(share)) * F.col("total")
-    return materialize(
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("n") > per_bucket)
-        .select(
-            "term",
-            F.least(F.lit(max_buckets), F.greatest(F.lit(2), F.ceil(F.col("n") / per_bucket)))
-            .cast("int")
-            .alias("buckets"),
-        )
-    )
-
-
-def salted_term_join(
-    terms: DataFrame,
-    pantry_terms: DataFrame,
-    share: float = DEFAULT_CONFIG.hot_term_share,
-    max_buckets: int = DEFAULT_CONFIG.hot_term_buckets,
-    max_broadcast_rows: int = DEFAULT_CONFIG.max_broadcast_rows,
-) -> DataFrame:
+def term_join(terms: DataFrame, pantry_terms: DataFrame, cfg=DEFAULT_CONFIG) -> DataFrame:
     """Equi-join of recipe entries to pantry words on the term, safe for hot terms.
 
-    When the pantry side passes the broadcast size check it is broadcast: the
-    recipe entries then stay where they are and a hot term costs no single
-    task more than its share of the input.  Otherwise both sides are
-    shuffled by term, and entries of a hot term are spread over its buckets
-    by recipe id while the pantry rows of that term are copied once per
-    bucket, so no single task receives all rows of a term; other terms keep
-    bucket 0 and are not copied.
+    A pantry side that passes the broadcast size check is sent to the recipe entries, which then stay
+    where they are.  Otherwise both sides are shuffled, and hot terms are cut into cells of bounded size.
     """
-    if fits(pantry_terms, max_broadcast_rows):
+    if fits(pantry_terms, cfg.max_broadcast_rows):
         return terms.join(F.broadcast(pantry_terms), terms["term"] == pantry_terms["expanded"])
-    hot = F.broadcast(
-        hot_terms(terms, share, max_buckets).select(F.col("term").alias("__hot"), F.col("buckets").alias("__b"))
-    )
-    t = terms.join(hot, terms["term"] == hot["__hot"], "left").select(
-        *[terms[c] for c in terms.columns],
-        F.when(F.col("__b").isNotNull(), F.pmod(F.xxhash64("recipe_id"), F.col("__b")))
-        .otherwise(F.lit(0))
-        .cast("int")
-        .alias("__salt"),
-    )
-    p = pantry_terms.join(hot, pantry_terms["expanded"] == hot["__hot"], "left").select(
-        *[pantry_terms[c] for c in pantry_terms.columns],
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__b"), F.lit(1)) - F.lit(1))).alias("__salt"),
-    )
-    joined = t.join(p, (t["term"] == p["expanded"]) & (t["__salt"] == p["__salt"]))
-    return joined.drop(t["__salt"]).drop(p["__salt"])
+    return spread_join(terms, pantry_terms, "term", "expanded", "recipe_id", "pantry_id", cfg.join_cell_rows)
 
 
 def match_rows(pantry_terms: DataFrame, terms: DataFrame, cfg=DEFAULT_CONFIG) -> DataFrame:
     """Every (pantry, recipe, pos) whose entry's term is an expanded word of the pantry."""
-    joined = salted_term_join(terms, pantry_terms, cfg.hot_term_share, cfg.hot_term_buckets, cfg.max_broadcast_rows)
-    return joined.select(
+    return term_join(terms, pantry_terms, cfg).select(
         "pantry_id", "recipe_id", "pos", F.col("ingredient").alias("entry"), "user_item", "relation", "total"
     )
 
@@ -132,12 +78,7 @@ def coverage(pantry_terms: DataFrame, terms: DataFrame, cfg=DEFAULT_CONFIG) -> D
     Only keys and counts travel through the join; the count per pair is a
     partial aggregation, so rows of one pair are combined before the shuffle.
     """
-    slim_terms = terms.select("term", "recipe_id", "total")
-    slim_pantry = pantry_terms.select("pantry_id", "expanded")
-    joined = salted_term_join(
-        slim_terms, slim_pantry, cfg.hot_term_share, cfg.hot_term_buckets, cfg.max_broadcast_rows
-    )
-    return _scored(joined)
+    return _scored(term_join(terms.select("term", "recipe_id", "total"), pantry_terms.select("pantry_id", "expanded"), cfg))
 
 
 def _scored(matches: DataFrame) -> DataFrame:
@@ -173,7 +114,13 @@ def pair_coverage(pairs: DataFrame, pantry_terms: DataFrame, terms: DataFrame) -
     return _scored(entries.join(words.hint("shuffle_hash"), ["pantry_id", "term"]))
 
 
-def reached_scores(pantry_terms: DataFrame, entries: DataFrame, terms: DataFrame, top_n: int, tries: int = 4) -> DataFrame:
+def _without(pairs: DataFrame, passed_over: DataFrame | None) -> DataFrame:
+    return pairs if passed_over is None else pairs.join(passed_over, ["pantry_id", "recipe_id"], "left_anti")
+
+
+def reached_scores(
+    pantry_terms: DataFrame, entries: DataFrame, terms: DataFrame, top_n: int, tries: int = 4, passed_over: DataFrame | None = None
+) -> DataFrame:
     """Per pantry a score that its ``top_n`` best recipes reach at least: (pantry_id, reached).
 
     It comes from counting ``tries * top_n`` recipes of every word, those that an average pantry with that
@@ -189,7 +136,7 @@ def reached_scores(pantry_terms: DataFrame, entries: DataFrame, terms: DataFrame
         .where(F.col("turn") <= tries * top_n)
     )
     pairs = pantry_terms.join(tried, pantry_terms["expanded"] == tried["term"]).select("pantry_id", "recipe_id")
-    best = top_recipes(pair_coverage(pairs.distinct(), pantry_terms, terms), top_n)
+    best = top_recipes(pair_coverage(_without(pairs.distinct(), passed_over), pantry_terms, terms), top_n)
     return best.where(F.col("rank") == top_n).select("pantry_id", F.col("match_score").alias("reached"))
 
 
@@ -206,7 +153,9 @@ def asked_entries(pantry_terms: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def promising_pairs(pantry_terms: DataFrame, terms: DataFrame, top_n: int, levels: int = 16) -> DataFrame:
+def promising_pairs(
+    pantry_terms: DataFrame, terms: DataFrame, top_n: int, levels: int = 16, tries: int = 4, passed_over: DataFrame | None = None
+) -> DataFrame:
     """(pantry_id, recipe_id) pairs that hold the ``top_n`` best recipes of every pantry.
 
     Take the least asked entry that a pantry matches in a recipe.  If it is in place p, all matches are
@@ -216,7 +165,7 @@ def promising_pairs(pantry_terms: DataFrame, terms: DataFrame, top_n: int, level
     below the score are not even compared.
     """
     entries = materialize(asked_entries(pantry_terms, terms))
-    reached = reached_scores(pantry_terms, entries, terms, top_n)
+    reached = reached_scores(pantry_terms, entries, terms, top_n, tries, passed_over)
     words = pantry_terms.join(reached, "pantry_id", "left").select(
         "pantry_id", F.col("expanded").alias("term"), F.coalesce("reached", F.lit(0.0)).alias("reached")
     )
@@ -225,12 +174,17 @@ def promising_pairs(pantry_terms: DataFrame, terms: DataFrame, top_n: int, level
     found = bounded.withColumn("level", F.floor(F.col("most") * levels).cast("int")).join(
         words.withColumn("level", F.explode(steps)), ["term", "level"]
     )
-    return found.where("most >= reached").select("pantry_id", "recipe_id").distinct()
+    return _without(found.where("most >= reached").select("pantry_id", "recipe_id").distinct(), passed_over)
+
 
+def best_recipes(
+    pantry_terms: DataFrame, terms: DataFrame, top_n: int = DEFAULT_CONFIG.top_n, tries: int = 4, passed_over: DataFrame | None = None
+) -> DataFrame:
+    """``top_recipes`` of the full ``coverage``, counted for promising pairs only.
 
-def best_recipes(pantry_terms: DataFrame, terms: DataFrame, top_n: int = DEFAULT_CONFIG.top_n) -> DataFrame:
-    """``top_recipes`` of the full ``coverage``, counted for promising pairs only."""
-    pairs = promising_pairs(pantry_terms, terms, top_n)
+    Pairs in ``passed_over`` (pantry_id, recipe_id) are left out, and the next best ones take their places.
+    """
+    pairs = promising_pairs(pantry_terms, terms, top_n, tries=tries, passed_over=passed_over)
     return top_recipes(pair_coverage(pairs, pantry_terms, terms), top_n)
 
 
@@ -340,12 +294,14 @@ def recommend(
 
 
 def scored_recipes(pantry_terms: DataFrame, terms: DataFrame, master: DataFrame) -> DataFrame:
-    """Every covered (pantry, recipe) with result columns and no cut-off."""
-    scored = coverage(pantry_terms, terms)
-    explained = explain(match_rows(pantry_terms, terms))
+    """Every covered (pantry, recipe) with result columns and no cut-off.
+
+    The score is the number of matched entries over the length of the list, so entries are joined once.
+    """
     recipes = master.select("recipe_id", "title", "ingredients_list", "time", "instructions")
-    out = scored.join(explained, ["pantry_id", "recipe_id"]).join(recipes, "recipe_id")
-    return out.select(
+    out = explain(match_rows(pantry_terms, terms)).join(recipes, "recipe_id")
+    score = F.size("matched_ingredients").cast("double") / F.size("ingredients_list").cast("double")
+    return out.withColumn("match_score", score).select(
         "pantry_id",
         "recipe_id",
         "title",

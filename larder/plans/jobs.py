@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from larder.config import DEFAULT_CONFIG, NUTRIENTS, RECIPE_EXPORT_COLUMNS
 from larder.functions.aliases import AliasLookup
 from larder.operators import catalog as catalog_ops
-from larder.operators import fuzzy, lexicon, nutrition, pantry, prepare, recommend
+from larder.operators import fuzzy, lexicon, meal_plan, nutrition, pantry, prepare, recommend, suggest
 from larder.plans.inputs import Inputs
 from larder.session import materialize, new_table_path
 from larder.sources.csv import scan_csv, scan_csv_shards, sink_csv
@@ -254,6 +254,25 @@ def rank_ingredients_to_buy(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.completing_terms(inp.pantry_terms, inp.recipe_terms)
 
 
+def plan_meals_from_pantry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pantry, recipes one after another, each the best for what the earlier ones left."""
+    inp = Inputs(spark, data_dir)
+    return meal_plan.plan_meals(inp.recommend_items, inp.pantry_expansions, inp.recipe_terms, inp.current_master)
+
+
+def suggest_pantry_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest ingredient that recipes use for every typed one that none does."""
+    inp = Inputs(spark, data_dir)
+    return suggest.corrections(inp.recommend_items, inp.pantry_expansions, inp.recipe_terms, inp.cfg.fuzzy_threshold)
+
+
+def suggest_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a pantry has that could replace the missing ingredients of its recommended recipes."""
+    inp = Inputs(spark, data_dir)
+    recommended = recommend.recommend(inp.pantry_terms, inp.recipe_terms, inp.current_master, inp.cfg.top_n)
+    return suggest.substitutes(recommended, inp.recommend_items, inp.aliases, inp.lexicon)
+
+
 def pantry_expansion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of query expansion: which expanded words any recipe or catalog name uses."""
     inp = Inputs(spark, data_dir)

@@ -61,20 +61,32 @@ def test_approx_fuzzy_join_is_a_subset_with_all_perfect_pairs(spark, small_dir):
     assert sum(a.values()) >= 0.95 * sum(e.values())
 
 
-def test_salted_coverage_equals_unsalted(spark, small_dir):
+def test_coverage_in_cells_equals_the_plain_join(spark, small_dir):
     from larder.config import MatchConfig
     from larder.operators import recommend
 
     inp = Inputs(spark, small_dir)
-    plain = recommend.coverage(inp.pantry_terms, inp.recipe_terms, MatchConfig(hot_term_share=1.0))
-    # A broadcast limit of 0 rows forces the shuffled join, and a tiny share
-    # makes nearly every term hot, so most rows take the salted path.
-    salted = recommend.coverage(
-        inp.pantry_terms, inp.recipe_terms, MatchConfig(hot_term_share=1e-6, max_broadcast_rows=0)
-    )
-    assert recommend.hot_terms(inp.recipe_terms, 1e-6).count() > 0
+    plain = recommend.coverage(inp.pantry_terms, inp.recipe_terms)
+    # A broadcast limit of 0 rows forces the shuffled join; with cells of 5 rows most terms are cut.
+    cut = recommend.coverage(inp.pantry_terms, inp.recipe_terms, MatchConfig(join_cell_rows=5, max_broadcast_rows=0))
     cols = ["pantry_id", "recipe_id", "matched", "total", "match_score"]
-    assert spark_rows(plain, cols) == spark_rows(salted, cols)
+    assert spark_rows(plain, cols) == spark_rows(cut, cols)
+
+
+def test_largest_cell_stays_level_when_tables_grow(spark):
+    from larder.operators import skew
+
+    largest = []
+    for n in (4_000, 8_000):
+        left = spark.range(n).selectExpr("id as a", "if(id % 3 = 0, 'hot', string(id)) as x")
+        right = spark.range(n // 10).selectExpr("id as b", "if(id % 3 = 0, 'hot', string(id)) as y")
+        hot = skew.hot_keys(F.col("x"), F.col("y"), left, right, 100).collect()
+        assert [r.key for r in hot] == ["hot"]
+        largest.append((n / 3 / hot[0].lines, n / 30 / hot[0].columns))
+        joined = skew.spread_join(left, right, "x", "y", "a", "b", 100)
+        assert joined.columns == ["a", "x", "b", "y"]
+        assert joined.count() == joined.distinct().count() == left.join(right, F.col("x") == F.col("y")).count()
+    assert all(size <= 100 for cell in largest for size in cell)
 
 
 def test_short_and_repetitive_words_keep_all_fuzzy_pairs(spark):
