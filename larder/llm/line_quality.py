@@ -140,11 +140,14 @@ class LineModel:
 def fit(sequences: list[np.ndarray], marks: list[np.ndarray], rounds: int = 200, ridge: float = 1e-3) -> LineModel:
     """Maximises the likelihood of marked sequences with forward and backward sums over all of them in step."""
     longest = max(len(x) for x in sequences)
+    every = np.concatenate(sequences).astype(float)
+    centre, spread = every.mean(axis=0), np.maximum(every.std(axis=0), 1e-3)
+    centre[0], spread[0] = 0, 1  # the constant
     x = np.zeros((longest, len(sequences), _FEATURES))
     y = np.zeros((longest, len(sequences)), int)
     real = np.zeros((longest, len(sequences)), bool)
     for i, (lines, known) in enumerate(zip(sequences, marks, strict=True)):
-        x[: len(lines), i], y[: len(lines), i], real[: len(lines), i] = lines, known, True
+        x[: len(lines), i], y[: len(lines), i], real[: len(lines), i] = (lines - centre) / spread, known, True
     lines = real.sum()
     pair = real[1:]
     held_steps = np.zeros((2, 2))
@@ -173,7 +176,9 @@ def fit(sequences: list[np.ndarray], marks: list[np.ndarray], rounds: int = 200,
         speed = 0.9 * speed + 0.1 * slope
         power = 0.99 * power + 0.01 * slope**2
         theta += 0.2 * (speed / (1 - 0.9**t)) / (np.sqrt(power / (1 - 0.99**t)) + 1e-8)
-    return LineModel(theta[:_FEATURES], theta[_FEATURES:].reshape(2, 2))
+    weights = theta[:_FEATURES] / spread
+    weights[0] -= weights @ centre
+    return LineModel(weights, theta[_FEATURES:].reshape(2, 2))
 
 
 def train(documents: DataFrame, labels: DataFrame, per_class: int = 1500, sections: int = 4) -> LineModel | None:
