@@ -169,27 +169,29 @@ def confirmed(candidates: DataFrame, signed: DataFrame, documents: DataFrame, wo
 
 
 def crowded_links(
-    crowded: DataFrame, signed: DataFrame, documents: DataFrame, words: int, percent: int, trees: int, together: int = 4
+    crowded: DataFrame, signed: DataFrame, documents: DataFrame, words: int, percent: int, trees: int, together: int = 8
 ) -> DataFrame:
-    """Links among crowded documents (``id``, ``component``), from ``together`` trees at a time until they add none."""
+    """Links among crowded documents (``id``, ``component``), from ``together`` trees at a time until they add none.
+
+    Only groups that new links join are looked at again, so later rounds have little to connect.
+    """
     texts = materialize(documents.select("doc_id", "text").join(small_side(crowded.select(F.col("id").alias("doc_id"))), "doc_id"))
-    groups = crowded.select("id", F.col("id").alias("group"))
-    links = None
+    signed = materialize(signed.join(texts.select("doc_id"), "doc_id", "left_semi"))
+    groups = materialize(crowded.select("id", "component", F.col("id").alias("group")))
     for tree in itertools.count(0, together):
         if tree and tree % trees == 0:
             signed = materialize(signatures(texts, words, trees, tree))
-        labels = crowded.join(signed.select(F.col("doc_id").alias("id"), "signed"), "id")
-        meetings = regions(labels, [k % trees for k in range(tree, tree + together)])
-        found = materialize(compared(meetings, texts, words, percent))
-        ends = found.join(groups.withColumnRenamed("id", "a"), "a").join(groups.select(F.col("id").alias("b"), F.col("group").alias("other")), "b")
-        if ends.where("group <> other").isEmpty():
-            return found if links is None else links
-        links = found if links is None else links.union(found)
-        known = components(links)
-        groups = materialize(crowded.join(known.withColumnRenamed("component", "group"), "id", "left").select("id", "component", F.coalesce("group", "id").alias("group")))
         split = groups.groupBy("component").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first <> last")
-        crowded = materialize(groups.join(split.select("component"), "component", "left_semi").select("id", "component"))
-        groups = groups.select("id", "group")
+        labels = groups.select("id", "component").join(small_side(split.select("component")), "component")
+        labels = labels.join(signed.select(F.col("doc_id").alias("id"), "signed"), "id")
+        found = compared(regions(labels, [k % trees for k in range(tree, tree + together)]), texts, words, percent)
+        known = small_side(groups.select("id", "group"))
+        ends = found.join(known.toDF("a", "group"), "a").join(known.toDF("b", "other"), "b")
+        new = materialize(ends.where("group <> other").select("group", "other").distinct())
+        if new.isEmpty():
+            return groups.where("id <> group").select("id", "group")
+        joined = small_side(components(new)).toDF("group", "lowest")
+        groups = materialize(groups.join(joined, "group", "left").select("id", groups["component"], F.coalesce("lowest", "group").alias("group")))
 
 
 def regions(labels: DataFrame, trees: list[int], most: int = _REGION) -> DataFrame:
