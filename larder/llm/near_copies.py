@@ -230,11 +230,12 @@ def compared(meetings: DataFrame, documents: DataFrame, words: int, percent: int
             data, offsets = utf8(rows["text"].chunk(0)[a:b])
             sets = shingle_sets(data, offsets, words)
             lowest.append(ids[a:b][linked_sets(sets, percent)])
-        return pa.table({"a": ids, "b": np.concatenate(lowest)})
+        others = np.concatenate(lowest)
+        linked = ids != others
+        return pa.table({"a": ids[linked], "b": others[linked]})
 
     texts = documents.select("doc_id", "text").join(small_side(meetings), "doc_id")
-    found = texts.withColumn("bin", F.pmod("meeting", F.lit(bins))).groupBy("bin").applyInArrow(compare, "a long, b long")
-    return found.where("a <> b")
+    return texts.withColumn("bin", F.pmod("meeting", F.lit(bins))).groupBy("bin").applyInArrow(compare, "a long, b long")
 
 
 def group_near_copies(
