@@ -7,7 +7,7 @@ only shuffle is the deduplication; every text step is a projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.config import DEFAULT_CONFIG, RECIPE_EXPORT_COLUMNS, MatchConfig
@@ -118,6 +118,32 @@ def current_master(raw: DataFrame, aliases: AliasLookup, max_minutes: int | None
     return build_master(filter_max_minutes(current_versions(raw), limit), aliases, keep=["ingested_at"])
 
 
+def master_history(raw: DataFrame, aliases: AliasLookup, max_minutes: int | None = None) -> DataFrame:
+    """Every version of each recipe and when it was current.
+
+    Of the rows that a recipe got at one time, the one that ``current_versions`` would choose counts.  Neighbours in time
+    with equal title, ingredients, instructions and time are one version.  ``valid_to`` is null for the last one.  Slow
+    versions are kept with ``in_master`` false, since the recipe is absent while they are current.
+    """
+    limit = aliases.cfg.max_minutes if max_minutes is None else max_minutes
+    best = raw.groupBy("id", "ingested_at").agg(F.max(F.struct(*VERSION_FIELDS[1:])).alias("v"))
+    rows = build_master(best.select("id", "ingested_at", "v.*"), aliases, keep=["ingested_at"]).drop("ingredients_list")
+    content = F.struct("title", "ingredients", "instructions", "time")
+    in_time = Window.partitionBy("recipe_id").orderBy("ingested_at")
+    changes = rows.withColumn("same", F.lag(content).over(in_time).eqNullSafe(content)).where("not same")
+    return changes.select(
+        "recipe_id",
+        F.row_number().over(in_time).alias("version"),
+        "title",
+        "ingredients",
+        "instructions",
+        "time",
+        F.col("ingested_at").alias("valid_from"),
+        F.lead("ingested_at").over(in_time).alias("valid_to"),
+        (F.col("time").isNull() | (F.col("time") <= limit)).alias("in_master"),
+    )
+
+
 def preview(master: DataFrame, n: int = 5) -> DataFrame:
     """First ``n`` master rows in recipe order."""
     return master.orderBy(

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from larder.config import DEFAULT_CONFIG, NUTRIENTS, RECIPE_EXPORT_COLUMNS
 from larder.functions.aliases import AliasLookup
 from larder.operators import catalog as catalog_ops
-from larder.operators import fuzzy, lexicon, meal_plan, nutrition, pantry, prepare, recommend, suggest
+from larder.operators import fuzzy, lexicon, meal_plan, nutrition, pantry, prepare, recipe_sets, recommend, suggest
 from larder.plans.inputs import Inputs
 from larder.session import materialize, new_table_path
 from larder.sources.csv import scan_csv, scan_csv_shards, sink_csv
@@ -69,6 +69,12 @@ def upsert_master_recipes(spark: SparkSession, data_dir: str, table_path: str |
     return table.master(inp.aliases)
 
 
+def master_recipe_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each recipe with the time in which it was current, so that past states can be read again."""
+    inp = Inputs(spark, data_dir)
+    return prepare.master_history(inp.raw, inp.aliases)
+
+
 def normalize_basic_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return prepare.basic_titles(inp.raw, inp.cfg)
@@ -121,6 +127,17 @@ def explode_recipe_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).recipe_terms
 
 
+def group_similar_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current recipes made of nearly the same ingredients, as groups."""
+    inp = Inputs(spark, data_dir)
+    return recipe_sets.similar_groups(inp.current_master, inp.recipe_terms)
+
+
+def ingredient_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ingredients recipes combine, and how much more often than by chance."""
+    return recipe_sets.pairings(Inputs(spark, data_dir).recipe_terms)
+
+
 # Catalog ----------------------------------------------------------------------
 
 
