@@ -50,10 +50,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """All written batches (or those before ``before``); empty if none yet."""
+    """All written batches (or those before ``before``); empty if none yet.  A table that cannot be read raises."""
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:  # no batch written yet
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without rows
+            raise
         return spark.createDataFrame([], schema)
     if before is not None:
         df = df.where(F.col(BATCH) < F.lit(int(before)))

@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 from conftest import data_root
 from helpers import spark_rows
+from pyspark.errors import AnalysisException
 
 from larder.plans import jobs
 from larder.plans.inputs import Inputs
@@ -112,3 +113,14 @@ def test_stream_lookup_nutrition_equals_batch(spark, folders):
     items = spark.read.parquet(f"{out}/items").drop("batch")
     want_items = jobs.lookup_nutrition(spark, data_dir)
     assert spark_rows(items, want_items.columns) == spark_rows(want_items, want_items.columns)
+
+
+def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
+    schema = "pantry_id long"
+    (tmp_path / "empty").mkdir()
+    for name in ("missing", "empty"):
+        assert streams._read_batches(spark, str(tmp_path / name), schema).isEmpty()
+    (tmp_path / "clash").mkdir()
+    pq.write_table(pa.table([[1], [2]], names=["item", "ITEM"]), tmp_path / "clash" / "rows.parquet")
+    with pytest.raises(AnalysisException):
+        streams._read_batches(spark, str(tmp_path / "clash"), schema)
