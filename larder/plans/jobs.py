@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from larder.config import DEFAULT_CONFIG, NUTRIENTS, RECIPE_EXPORT_COLUMNS
 from larder.functions.aliases import AliasLookup
 from larder.operators import catalog as catalog_ops
-from larder.operators import fuzzy, lexicon, meal_plan, nutrition, pantry, prepare, recipe_sets, recommend, suggest
+from larder.operators import fuzzy, lexicon, meal_plan, nutrition, pantry, prepare, recipe_sets, recommend, suggest, waiting
 from larder.plans.inputs import Inputs
 from larder.session import materialize, new_table_path
 from larder.sources.csv import scan_csv, scan_csv_shards, sink_csv
@@ -290,6 +290,18 @@ def suggest_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest.substitutes(recommended, inp.recommend_items, inp.aliases, inp.lexicon)
 
 
+def use_up_waiting_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each user still has, since when, and the recipe that uses it up and fits the rest of the pantry best."""
+    inp = Inputs(spark, data_dir)
+    kept = materialize(waiting.waiting_items(inp.pantries, inp.recommend_items))
+    latest = inp.recommend_items.join(kept.select("pantry_id").distinct(), "pantry_id", "left_semi")
+    uses = materialize(waiting.best_uses(latest, inp.pantry_expansions, inp.recipe_terms, inp.cfg))
+    titled = uses.join(inp.current_master.select("recipe_id", "title"), "recipe_id")
+    return kept.join(titled, ["pantry_id", "item"], "left").select(
+        "user_id", "item", "pantry_id", "requests", "waiting_since", "recipe_id", "title", "match_score"
+    )
+
+
 def pantry_expansion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of query expansion: which expanded words any recipe or catalog name uses."""
     inp = Inputs(spark, data_dir)
