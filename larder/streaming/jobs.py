@@ -32,33 +32,19 @@ from larder.operators import lexicon as lexicon_ops
 from larder.operators import nutrition, pantry, recommend
 from larder.plans.inputs import Inputs
 from larder.session import materialize, new_table_path
+from larder.sources.batch_table import BATCH, BatchTable, write_batch
 from larder.sources.master_table import MasterTable
 from larder.sources.tables import PANTRIES, RAW_RECIPES, shard_glob
 
-BATCH = "batch"
 
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's rows as partition ``batch=batch_id``, replacing a replay."""
-    (
-        df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
-
-
-def _read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """All written batches (or those before ``before``); empty if none yet.  A table that cannot be read raises."""
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All written batches; empty if none yet.  A table that cannot be read raises."""
     try:
         df = spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without rows
             raise
         return spark.createDataFrame([], schema)
-    if before is not None:
-        df = df.where(F.col(BATCH) < F.lit(int(before)))
     return df.drop(BATCH)
 
 
@@ -127,7 +113,7 @@ def start_recommend_recipes(
         expansions = lexicon_ops.expand_terms(items.select("term"), lex)
         pantry_terms = materialize(recommend.resolve_priority(items, expansions))
         recs = recommend.recommend(pantry_terms, recipe_terms, master, inp.cfg.top_n)
-        _write_batch(recs, output, batch_id)
+        write_batch(recs, output, batch_id)
 
     new_pantries = _stream(spark, source, PANTRIES, max_files).dropDuplicates(["pantry_id"])
     writer = new_pantries.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
@@ -164,22 +150,22 @@ def start_lookup_nutrition(
 
     ``output/items`` holds per-item results, ``output/pantries`` the ids of
     answered pantries and ``output/resolved`` every normalized text resolved
-    so far: a batch resolves only texts no earlier batch resolved.
+    so far: a batch resolves only texts no earlier batch resolved.  It is compacted as it grows.
     """
     inp = Inputs(spark, data_dir)
     catalog, families, lex, aliases = inp.catalog, inp.families, inp.lexicon, inp.aliases
+    texts = BatchTable(spark, f"{output}/resolved", _RESOLVED_SCHEMA)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         items = materialize(aliases.with_canonical(pantry.nutrition_items(batch), "item", "item_norm"))
-        known = _read_batches(spark, f"{output}/resolved", _RESOLVED_SCHEMA, before=batch_id)
+        known = texts.read(before=batch_id)
         fresh = items.select("item_norm").distinct().join(known.select("item_norm"), "item_norm", "left_anti")
-        _write_batch(nutrition.resolve(fresh, catalog, families, lex), f"{output}/resolved", batch_id)
-        resolved = _read_batches(spark, f"{output}/resolved", _RESOLVED_SCHEMA, before=batch_id + 1)
-        rows = nutrition.lookup_items(items, resolved).select(
+        texts.write(nutrition.resolve(fresh, catalog, families, lex), batch_id)
+        rows = nutrition.lookup_items(items, texts.read(before=batch_id + 1)).select(
             "pantry_id", "item_pos", F.col("item").alias("ingredient"), "match", *NUTRIENTS
         )
-        _write_batch(rows, f"{output}/items", batch_id)
-        _write_batch(batch.select("pantry_id"), f"{output}/pantries", batch_id)
+        write_batch(rows, f"{output}/items", batch_id)
+        write_batch(batch.select("pantry_id"), f"{output}/pantries", batch_id)
 
     new_pantries = _stream(spark, source, PANTRIES, max_files).dropDuplicates(["pantry_id"])
     writer = new_pantries.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)

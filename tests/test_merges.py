@@ -12,6 +12,7 @@ from larder.functions.aliases import AliasLookup
 from larder.operators import catalog, lexicon
 from larder.plans.inputs import Inputs
 from larder.session import new_table_path
+from larder.sources.batch_table import BatchTable
 from larder.sources.csv import scan_csv
 from larder.sources.master_table import MasterTable
 
@@ -28,6 +29,36 @@ def test_merges_in_turn_equal_one_merge(spark, small_dir):
     assert got.exceptAll(want).isEmpty()
 
 
+def test_reads_stay_level_over_many_batches(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "sums"), "k long, n long", lambda rows: rows.groupBy("k").agg(F.max("n").alias("n")), 4)
+    assert table.read().isEmpty()
+    files = []
+    for b in range(14):
+        table.write(spark.createDataFrame([(b % 3, b), (100 + b, b)], "k long, n long").coalesce(1), b)
+        files.append(len(table.read().inputFiles()))
+    want = {(0, 12), (1, 13), (2, 11), *((100 + b, b) for b in range(14))}
+
+    def current():
+        return {tuple(r) for r in table.combine(table.read()).collect()}
+
+    assert current() == want and max(files) <= 4 + 8
+    # A replay of a batch that a base covers already, and of one that is still open.
+    for b in (2, 13):
+        table.write(spark.createDataFrame([(b % 3, b), (100 + b, b)], "k long, n long"), b)
+    assert current() == want
+    assert {r.n for r in table.read(before=13).collect()} == set(range(13))
+
+
+def test_compacted_master_equals_one_merge(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    often, once = (MasterTable(spark, new_table_path(spark, "merge"), 2) for _ in range(2))
+    for k in (0, 1, 2, 3, 4, 1):
+        often.merge(inputs.raw.where(F.pmod(F.xxhash64("id", "ingested_at"), F.lit(5)) == k), k)
+    once.merge(inputs.raw)
+    got, want = often.state(), once.state()
+    assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
+
+
 def test_alias_circle_raises(spark):
     aliases = spark.createDataFrame([("corn", "maize"), ("maize", "corn")], "alias string, canonical string")
     foods = spark.createDataFrame([(10, "corn"), (20, "rice")], "food_order long, food_normalized string")
