@@ -39,6 +39,23 @@ def test_search_counts_few_pairs(spark, mid_dir):
     assert recommend.promising_pairs(inp.pantry_terms, inp.recipe_terms, 5).count() * 3 < every
 
 
+def test_search_leaves_out_equal_scores_of_later_recipes(spark):
+    pantry_terms = spark.createDataFrame([(1, "a"), (1, "b"), (2, "b")], "pantry_id long, expanded string")
+    rows = [(k, p, t, t, 2) for k in range(400) for p, t in enumerate("ab")]
+    terms = spark.createDataFrame(rows, "recipe_id long, pos int, ingredient string, term string, total int")
+    pairs = [(r.pantry_id, r.recipe_id) for r in recommend.promising_pairs(pantry_terms, terms, 3).collect()]
+    assert sorted(pairs) == [(pantry, recipe) for pantry in (1, 2) for recipe in range(3)]
+
+
+def test_matching_words_are_those_that_recipes_use(spark, small_dir):
+    inp = Inputs(spark, small_dir)
+    used = {r.term for r in inp.recipe_terms.select("term").distinct().collect()}
+    every = Counter(map(tuple, inp.pantry_terms.collect()))
+    matching = Counter(map(tuple, inp.matching_terms.collect()))
+    assert matching == Counter({row: n for row, n in every.items() if row[1] in used})
+    assert len(matching) < len(every)
+
+
 def test_missing_ingredients_complete_the_matched_ones(spark, small_dir):
     lists = {(r.pantry_id, r.rank): r for r in jobs.recommend_recipes(spark, small_dir).collect()}
     missing = {(r.pantry_id, r.rank): r.missing_ingredients for r in jobs.recipe_missing_ingredients(spark, small_dir).collect()}
