@@ -107,10 +107,11 @@ def start_recommend_recipes(
     """Answer pantry requests from ``source`` with their top recipes into ``output``."""
     inp = Inputs(spark, data_dir)
     recipe_terms, master, lex, aliases = inp.recipe_terms, materialize(inp.current_master), inp.lexicon, inp.aliases
+    used = materialize(recipe_terms.select("term").distinct())
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         items = materialize(pantry.recommend_items(batch, aliases))
-        expansions = lexicon_ops.expand_terms(items.select("term"), lex)
+        expansions = lexicon_ops.expand_terms(items.select("term"), lex, used)
         pantry_terms = materialize(recommend.resolve_priority(items, expansions))
         recs = recommend.recommend(pantry_terms, recipe_terms, master, inp.cfg.top_n)
         write_batch(recs, output, batch_id)
