@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -100,3 +101,28 @@ def test_expansion_report_flags_used_words(spark, small_dir):
     )
     assert Counter(map(tuple, jobs.pantry_expansion_report(spark, small_dir).collect())) == want
     assert any(row[5] for row in want) and not all(row[5] for row in want)
+
+
+@pytest.mark.parametrize("cell_rows", [3, 32_768])
+def test_purchases_meet_only_recipes_that_they_nearly_complete(spark, monkeypatch, cell_rows):
+    """Made-up lists with repeats, blank entries and words that no pantry has."""
+    rng = random.Random(4)
+    lists = {k: rng.choices(["", "a", "b", "c", "d", "e", "f", "g", "h", "never", f"odd{k % 9}"], k=rng.randrange(1, 8)) for k in range(400)}
+    owned = {k: {*rng.choices(["", "a", "b", "c", "d", "e", "f", "g", "h"], k=rng.randrange(1, 6))} for k in range(60)}
+    want, pairs = Counter(), 0
+    for pantry, has in owned.items():
+        for terms in lists.values():
+            lacking = {*terms} - has
+            pairs += bool(has & {*terms})
+            if len(lacking) == 1 and lacking != {""} and has & {*terms}:
+                want[pantry, *lacking] += 1
+    met, join = [], recommend.spread_join
+    monkeypatch.setattr(recommend, "spread_join", lambda *args: met.append(join(*args)) or met[-1])
+    words = spark.createDataFrame([(k, w) for k, has in owned.items() for w in has], "pantry_id long, expanded string")
+    terms = spark.createDataFrame([(k, t) for k, ts in lists.items() for t in ts], "recipe_id long, term string")
+    got = recommend.completing_terms(words, terms, cell_rows=cell_rows).collect()
+    assert Counter({(r["pantry_id"], r["term"]): r["recipes"] for r in got}) == want
+    for pantry in owned:
+        ranked = sorted((r for r in got if r["pantry_id"] == pantry), key=lambda r: r["rank"])
+        assert [(n + 1, r["term"]) for n, r in enumerate(sorted(ranked, key=lambda r: (-r["recipes"], r["term"])))] == [(r["rank"], r["term"]) for r in ranked]
+    assert 3 * met[0].count() < pairs
