@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.config import DEFAULT_CONFIG
@@ -19,31 +19,51 @@ def ingredient_sets(terms: DataFrame) -> DataFrame:
 
 
 def rare_first(sets: DataFrame) -> DataFrame:
-    """``sets`` (set_id, terms) with the terms of each set ordered from the rarest one, ties by the term."""
+    """``sets`` (set_id, terms) with numbers for terms, which rise from the rarest term to the most common one."""
     words = sets.select("set_id", F.explode("terms").alias("term"))
     counts = words.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    ordered = words.join(small_side(counts), "term").groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("n", "term"))).alias("s"))
-    return ordered.select("set_id", F.col("s.term").alias("terms"))
+    numbers = materialize(counts.orderBy("n", "term").select("term", F.monotonically_increasing_id().alias("number")))
+    return words.join(small_side(numbers), "term").groupBy("set_id").agg(F.array_sort(F.collect_list("number")).alias("terms"))
+
+
+def choices(terms: Column, k: Column) -> Column:
+    """Every way to take ``k`` elements of an array, each in the order of the array."""
+    none = F.array(F.array().cast("array<bigint>"))
+    grown = F.aggregate(terms, none, lambda got, x: F.concat(got, F.transform(F.filter(got, lambda c: F.size(c) < k), lambda c: F.array_append(c, x))))
+    return F.filter(grown, lambda c: F.size(c) == k)
 
 
 def similar_sets(sets: DataFrame, percent: int, cell_rows: int = DEFAULT_CONFIG.join_cell_rows) -> DataFrame:
     """Pairs (a, b) of different sets that share at least ``percent`` percent of their terms taken together.
 
-    Such sets share a term among the first few of either one, if all are ordered alike.  Rare terms come first, so few
-    sets meet.  Sizes must be close as well, and are part of the key.  Terms that many sets begin with are cut into cells.
+    The sizes of two sets tell how many terms they must share.  If all are ordered alike, the first k shared terms are
+    among the first few of either one, so sets meet on their sizes and k terms at once.  Rare terms come first and k is up to
+    four, so hardly any sets meet that are not similar, however many there are.  Sets that may differ in many terms
+    have more choices of k terms, and take a smaller k.  Keys of many sets are cut into cells.
     """
-    size = F.size("terms")
-    least = F.ceil(size * percent / 100).cast("int")  # terms that a similar set shares at least
-    first = F.slice("terms", F.lit(1), size - least + 1)
-    # A set meets those of its own size and smaller ones.
-    keys = materialize(rare_first(sets).select("set_id", "terms", size.alias("size"), least.alias("least"), F.explode(first).alias("term")))
-    large = keys.select(F.col("set_id").alias("a"), F.col("terms").alias("of_a"), "term", F.explode(F.sequence("least", "size")).alias("other"))
-    large = large.select("a", "of_a", F.struct("term", "other").alias("key_a"))
-    small = keys.select(F.col("set_id").alias("b"), F.col("terms").alias("of_b"), F.struct("term", F.col("size").alias("other")).alias("key_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    together = F.size("of_a") + F.size("of_b") - shared
+    ranked = materialize(rare_first(sets).withColumn("size", F.size("terms")))
+    larger, smaller = F.col("larger"), F.col("smaller")
+    least = F.ceil(percent * (larger + smaller) / F.lit(100 + percent)).cast("int")
+    apart = larger - F.col("least")
+    k = F.least("least", F.when(apart <= 2, 4).when(apart <= 4, 3).when(apart <= 12, 2).otherwise(1))
+
+    def keyed(sizes: DataFrame, set_id: str, terms: str, key: str) -> DataFrame:
+        # Equal sets were put together before, so two sets of one size differ.
+        open_sizes = sizes.withColumn("least", least).where((F.col("least") <= smaller) & (F.col("least") < larger)).withColumn("k", k)
+        first = F.slice("terms", F.lit(1), F.col("size") - F.col("least") + F.col("k"))
+        found = open_sizes.select("set_id", "terms", "larger", "smaller", F.explode(choices(first, F.col("k"))).alias("shared"))
+        return found.select(F.col("set_id").alias(set_id), F.col("terms").alias(terms), F.struct("larger", "smaller", "shared").alias(key))
+
+    size = F.col("size")
+    down = F.sequence(F.ceil(size * percent / F.lit(100)).cast("int"), size)
+    up = F.sequence(size, F.floor(size * 100 / F.lit(percent)).cast("int"))
+    large = keyed(ranked.withColumn("larger", size).withColumn("smaller", F.explode(down)), "a", "of_a", "key_a")
+    small = keyed(ranked.withColumn("smaller", size).withColumn("larger", F.explode(up)), "b", "of_b", "key_b")
+    shared = F.array_intersect("of_a", "of_b")
+    together = F.size("of_a") + F.size("of_b") - F.size(shared)
+    once = F.slice(shared, F.lit(1), F.size("key_a.shared")) == F.col("key_a.shared")
     met = spread_join(large, small, "key_a", "key_b", "a", "b", cell_rows)
-    return met.where((F.col("a") != F.col("b")) & (100 * shared >= percent * together)).select("a", "b")
+    return met.where((F.col("a") != F.col("b")) & once & (100 * F.size(shared) >= percent * together)).select("a", "b")
 
 
 def similar_groups(recipes: DataFrame, terms: DataFrame, percent: int = 80, cell_rows: int = DEFAULT_CONFIG.join_cell_rows) -> DataFrame:

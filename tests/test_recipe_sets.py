@@ -70,6 +70,30 @@ def test_similar_sets_that_share_most_terms(spark, cell_rows):
     assert_same(got, plain_groups(sets), ["recipe_id", "group_id", "group_size"])
 
 
+def test_sets_that_share_few_terms_hardly_meet(spark, monkeypatch):
+    """Made-up recipes of few common ingredients: most share a term or two with many others, and none is similar to many."""
+    rng = random.Random(8)
+    rows = [(k, sorted(f"w{j}" for j in rng.sample(range(24), rng.randrange(8, 11)))) for k in range(600)]
+    met, join = [], recipe_sets.spread_join
+    monkeypatch.setattr(recipe_sets, "spread_join", lambda *args: met.append(join(*args)) or met[-1])
+    got = {tuple(sorted(r)) for r in recipe_sets.similar_sets(spark.createDataFrame(rows, "set_id long, terms array<string>"), 80).collect()}
+    near = {(a, b) for (a, x), (b, y) in combinations(rows, 2) if 5 * len({*x} & {*y}) >= 4 * len({*x} | {*y})}
+    assert got == near
+    assert met[0].where("a != b").count() < 10 * len(rows)
+
+
+def test_large_sets_that_differ_in_many_terms(spark):
+    """Made-up recipes of up to 90 ingredients around the limit of four shared terms in five."""
+    rng = random.Random(9)
+    rows = []
+    for k, size in enumerate([12, 17, 25, 40, 72, 90] * 12):
+        kept = rng.sample(range(size), size - rng.randrange(size // 6 + 1))
+        rows.append((k, sorted([f"w{j}" for j in kept] + [f"x{k}-{j}" for j in range(rng.randrange(size // 8 + 1))])))
+    got = {tuple(sorted(r)) for r in recipe_sets.similar_sets(spark.createDataFrame(rows, "set_id long, terms array<string>"), 80).collect()}
+    near = {(a, b) for (a, x), (b, y) in combinations(rows, 2) if 5 * len({*x} & {*y}) >= 4 * len({*x} | {*y})}
+    assert got == near and 0 < len(near) < len(rows) * (len(rows) - 1) // 2
+
+
 @pytest.mark.parametrize("chunk_rows", [7, 1 << 19])
 def test_components_in_one_and_in_many_chunks(spark, chunk_rows):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (200, 201), (201, 200), (300, None)]
