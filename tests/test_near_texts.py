@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import accumulate
 
-from larder.operators.fuzzy import near_texts
+from larder.operators.fuzzy import best_names, near_texts
 
 
 def test_blocks_find_the_pairs_that_share_enough():
@@ -27,3 +28,24 @@ def test_blocks_find_the_pairs_that_share_enough():
 
 def test_single_characters_share_no_pair():
     assert [len(side) for side in near_texts(["a"], ["a", "b"], 80.0)] == [0, 0]
+
+
+def _plain_length(a, b):
+    row = [0] * (len(b) + 1)
+    for x in a:
+        row = list(accumulate(range(len(b)), lambda left, k, row=row: row[k] + 1 if x == b[k] else max(left, row[k + 1]), initial=0))
+    return row[-1]
+
+
+def test_best_names_equal_scoring_every_pair():
+    """Made-up strings of few letters, some longer than a machine word."""
+    rng = random.Random(6)
+    terms, names = ([" ".join("".join(rng.choices("abcdeé", k=rng.randrange(1, 7))) for _ in range(rng.choice([1, 2, 3, 30]))) for _ in range(n)] for n in (50, 80))
+    terms.append("zzz")
+    want = {}
+    for i, a in enumerate(terms):
+        scores = [(-200.0 * _plain_length(a, b) / (len(a) + len(b)), j) for j, b in enumerate(names) if not {*a.split(" ")} & {*b.split(" ")}]
+        if scores and min(scores)[0] < 0:
+            want[i] = min(scores)
+    i, j, score = best_names(terms, names)
+    assert {a: (-c, b) for a, b, c in zip(i.tolist(), j.tolist(), score.tolist(), strict=True)} == want
