@@ -48,6 +48,26 @@ def test_search_leaves_out_equal_scores_of_later_recipes(spark):
     assert sorted(pairs) == [(pantry, recipe) for pantry in (1, 2) for recipe in range(3)]
 
 
+def test_search_finds_partly_covered_recipes_by_two_terms(spark):
+    """Pantries that cover no recipe whole are not compared with each recipe that has one of their terms."""
+    lists = {k: ["a", f"x{k}", f"y{k}"] for k in range(300)} | {300 + k: ["b", f"x{k}", f"y{k}"] for k in range(300)}
+    lists |= {900: ["a", "b", "z"], 901: ["b", "b", "z", "z"], 902: ["a", "b", "b", "z", "z"], 903: ["a", "b", "z", "z"]}
+    pantry_terms = spark.createDataFrame([(1, "a"), (1, "b")], "pantry_id long, expanded string")
+    rows = [(k, p, t, t, len(ts)) for k, ts in lists.items() for p, t in enumerate(ts)]
+    terms = spark.createDataFrame(rows, "recipe_id long, pos int, ingredient string, term string, total int")
+    pairs = recommend.promising_pairs(pantry_terms, terms, 4).collect()
+    assert len(pairs) == 4
+    best = sorted(pairs, key=lambda r: (-r.match_score, r.recipe_id))
+    assert [(r.recipe_id, r.match_score) for r in best] == [(900, 2 / 3), (902, 0.6), (901, 0.5), (903, 0.5)]
+
+
+def test_whole_recipes_are_compared_up_to_the_reached_one_only(spark):
+    lists = spark.createDataFrame([(k, 2, [1, 2]) for k in range(4096)], "recipe_id long, total int, entries array<long>")
+    pantries = spark.createDataFrame([(1, [1, 2], 1.0, 5), (2, [2], 1.0, 5)], "pantry_id long, owned array<long>, reached double, reached_id long")
+    found = recommend.covered_recipes(pantries, lists)
+    assert sorted((r.pantry_id, r.recipe_id) for r in found.collect()) == [(1, k) for k in range(6)]
+
+
 def test_matching_words_are_those_that_recipes_use(spark, small_dir):
     inp = Inputs(spark, small_dir)
     used = {r.term for r in inp.recipe_terms.select("term").distinct().collect()}
