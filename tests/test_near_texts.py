@@ -6,6 +6,9 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+from pyspark.sql import functions as F
+
+from larder.operators import fuzzy
 from larder.operators.fuzzy import best_names, near_texts
 
 
@@ -49,3 +52,34 @@ def test_best_names_equal_scoring_every_pair():
             want[i] = min(scores)
     i, j, score = best_names(terms, names)
     assert {a: (-c, b) for a, b, c in zip(i.tolist(), j.tolist(), score.tolist(), strict=True)} == want
+
+
+def test_best_reaching_equals_the_whole_join(spark):
+    """Made-up names in few tokens, some with more tokens than are looked up by choices."""
+    rng = random.Random(8)
+    tokens = ["salt", "sea", "pepper", "peper", "black", "blak", "ground"]
+    names = sorted({" ".join(rng.choices(tokens, k=rng.randint(1, 4))) for _ in range(25)})
+    catalog = spark.createDataFrame([(name, order) for order, name in enumerate(names)], "food_normalized string, food_order int")
+    words = sorted({" ".join(rng.choices([*tokens, "slat", "seaa", "x"], k=rng.randint(1, 4))) for _ in range(60)} | {""})
+    rows = [(word, other, "original" if word == other else "synonym", 4 if word == other else 3) for word in words for other in {word, rng.choice(words)}]
+    expansions = spark.createDataFrame(rows, "term string, expanded string, relation string, priority int")
+    every = fuzzy.fuzzy_join(expansions.select(F.col("expanded").alias("term")), catalog, 80.0)
+    want = Counter(map(tuple, fuzzy.best_matches(expansions, every).collect()))
+    assert Counter(map(tuple, fuzzy.best_reaching(expansions, catalog, 80.0).collect())) == want
+
+    t, n = fuzzy.tokenized_terms(expansions.select("term")), fuzzy.catalog_names(catalog)
+    whole = every.where("score = 100").groupBy("term").agg(F.min("food_order").alias("food_order"))
+    first = {(r.term, r.food_order) for r in whole.collect()}
+    for most_tokens in (2, 8):
+        assert {(r.term, r.food_order) for r in fuzzy.containing_names(t, n, most_tokens).collect()} == first
+
+
+def test_only_words_without_a_containing_name_are_compared(spark, monkeypatch):
+    catalog = spark.createDataFrame([("salt", 1), ("pepper", 2)], "food_normalized string, food_order int")
+    rows = [(word, word, "original", 4) for word in ("sea salt", "salt", "peper")]
+    expansions = spark.createDataFrame(rows, "term string, expanded string, relation string, priority int")
+    compared, join = [], fuzzy.fuzzy_join
+    monkeypatch.setattr(fuzzy, "fuzzy_join", lambda terms, *rest: compared.extend(r.term for r in terms.collect()) or join(terms, *rest))
+    best = {r.item_norm: r.food_normalized for r in fuzzy.best_reaching(expansions, catalog).collect()}
+    assert best == {"sea salt": "salt", "salt": "salt", "peper": "pepper"}
+    assert compared == ["peper"]
