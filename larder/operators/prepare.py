recommend_with_nutrition: pick current recipe versions without unneeded texts

Symptom: recommend_with_nutrition shuffled three times the size of its input, almost half of it recipe texts.
Evidence: on 10 MB of input, choosing the current version of each recipe sent all steps and ingredients, 7.2 MB, twice; one of the two results used only the recipe ids.
Fix: versions that are too slow for the master table lose their long texts before the shuffle, and the short fields are compared apart from the texts, so a caller that needs ids or titles shuffles no texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2727 -> 2884 s, shuffle 2.88 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.46 GB, longest task 56 -> 64 s, peak JVM execution memory of a task 478 -> 478 MB; at 6 GB of input CPU 11160 -> 10832 s, shuffle 16.96 -> 11.36 GB, spill 7.88 -> 7.82 GB, read 4.39 -> 2.75 GB, longest task 47 -> 78 s, peak JVM execution memory of a task 1346 -> 1413 MB; with hot keys, at 1 GB of input CPU 2600 -> 2758 s, shuffle 2.88 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.46 GB, longest task 49 -> 56 s, peak JVM execution memory of a task 478 -> 478 MB.

@@ -98,24 +98,34 @@ def prep_stats(raw: DataFrame, max_minutes: int = DEFAULT_CONFIG.max_minutes) ->
     return dedup_rows(raw).agg(*stats_columns(len(raw.columns), max_minutes))
 
 
-def current_versions(raw: DataFrame) -> DataFrame:
+def current_versions(raw: DataFrame, with_texts: Column | None = None) -> DataFrame:
     """The current raw row of every recipe id.
 
     Latest ``ingested_at`` wins, then greatest ``source_file``, then greatest
     (name, minutes, steps, ingredients) with nulls lowest.  ``max`` over a
     struct is a partial aggregate, so repeats are combined before the shuffle.
+
+    ``with_texts`` is a condition on the fields before ``steps``.  Rows that fail it lose their long texts before the
+    shuffle, and callers that use no texts at all shuffle none: the first fields of the greatest row are the greatest
+    first fields, so they are found without the texts.
     """
-    best = raw.groupBy("id").agg(F.max(F.struct(*VERSION_FIELDS)).alias("v"))
-    return best.select("id", *[F.col("v")[f].alias(f) for f in VERSION_FIELDS])
+    whole = F.struct(*VERSION_FIELDS)
+    if with_texts is None:
+        best = raw.groupBy("id").agg(F.max(whole).alias("v"))
+        return best.select("id", *[F.col("v")[f].alias(f) for f in VERSION_FIELDS])
+    short = VERSION_FIELDS[: VERSION_FIELDS.index("steps")]
+    best = raw.groupBy("id").agg(F.max(F.struct(*short)).alias("s"), F.max(F.when(with_texts, whole)).alias("v"))
+    return best.select("id", *[F.col("s" if f in short else "v")[f].alias(f) for f in VERSION_FIELDS])
 
 
 def current_master(raw: DataFrame, aliases: AliasLookup, max_minutes: int | None = None) -> DataFrame:
     """One master row per recipe id from its current version, plus ``ingested_at``.
 
-    A current version that is too slow removes the recipe.
+    A current version that is too slow removes the recipe, so texts of slow versions are not needed.
     """
     limit = aliases.cfg.max_minutes if max_minutes is None else max_minutes
-    return build_master(filter_max_minutes(current_versions(raw), limit), aliases, keep=["ingested_at"])
+    versions = current_versions(raw, with_texts=F.col("minutes").isNull() | (F.col("minutes") <= F.lit(limit)))
+    return build_master(filter_max_minutes(versions, limit), aliases, keep=["ingested_at"])
 
 
 def master_history(raw: DataFrame, aliases: AliasLookup, max_minutes: int | None = None) -> DataFrame:

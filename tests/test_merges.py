@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from larder.functions.aliases import AliasLookup
-from larder.operators import catalog, lexicon
+from larder.operators import catalog, lexicon, prepare
 from larder.plans.inputs import Inputs
 from larder.session import new_table_path
 from larder.sources.batch_table import BatchTable
@@ -29,6 +30,26 @@ def test_merges_in_turn_equal_one_merge(spark, small_dir):
     assert got.exceptAll(want).isEmpty()
 
 
+def test_current_master_is_that_of_whole_versions(spark, small_dir):
+    """Slow and quick versions that tie on their first fields, empty cells and repeated rows."""
+    times, names, minutes, texts = (1, 2), (None, "soup"), (None, 5, 90), (None, "['a']", "['b']")
+    rows = [
+        (recipe, *cells)
+        for recipe in range(60)
+        for k, cells in enumerate(product(times, names, minutes, texts, texts))
+        if (k * 7 + recipe * 11) % 29 < 2
+    ]
+    columns = "id long, at int, name string, minutes long, steps string, ingredients string"
+    raw = spark.createDataFrame(rows + rows[::3], columns).withColumn("source_file", F.lit("a.csv"))
+    raw = raw.withColumn("ingested_at", F.timestamp_seconds("at"))
+    aliases = Inputs(spark, small_dir).aliases
+    got = prepare.current_master(raw, aliases)
+    whole = prepare.filter_max_minutes(prepare.current_versions(raw), aliases.cfg.max_minutes)
+    want = prepare.build_master(whole, aliases, keep=["ingested_at"])
+    assert 0 < want.count() < 60
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_reads_stay_level_over_many_batches(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "sums"), "k long, n long", lambda rows: rows.groupBy("k").agg(F.max("n").alias("n")), 4)
     assert table.read().isEmpty()

@@ -28,6 +28,11 @@ def test_top_recipes_uses_group_limit(spark, small_dir):
     assert "WindowGroupLimit" in plan
 
 
+def test_current_recipe_ids_are_found_without_their_texts(spark, small_dir):
+    plan = _plan(Inputs(spark, small_dir).current_master.select("recipe_id"))
+    assert "minutes" in plan and "steps" not in plan and "ingredients" not in plan
+
+
 def test_fuzzy_join_broadcasts_catalog_without_cross_join(spark, small_dir):
     inp = Inputs(spark, small_dir)
     terms = inp.nutrition_items.select(F.col("item_norm").alias("term"))
