suggest_substitutes: drop texts of other recipes before versions are picked

Symptom: suggest_substitutes shuffled the texts of all recipes although few of them are recommended.
Evidence: the semi-join on recommended recipes ran after the current version of every recipe had been chosen, behind a shuffle of 5.3 of 24.6 MB.
Fix: where the recommended ids pass the size check for a broadcast, they filter the raw rows first; above it the semi-join stays as it was.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1786 -> 1331 s, shuffle 2.86 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 43 -> 44 s, peak JVM execution memory of a task 447 -> 447 MB; at 6 GB of input CPU 8723 -> 5718 s, shuffle 17.09 -> 11.50 GB, spill 7.70 -> 9.07 GB, read 4.28 -> 4.28 GB, longest task 38 -> 58 s, peak JVM execution memory of a task 1411 -> 1411 MB; with hot keys, at 1 GB of input CPU 1830 -> 1471 s, shuffle 2.86 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 44 -> 47 s, peak JVM execution memory of a task 447 -> 447 MB.

@@ -382,9 +382,15 @@ def recommend(
     before they are shuffled.
     """
     winners = materialize(best_recipes(pantry_terms, terms, top_n))
-    chosen = small_side(materialize(winners.select("recipe_id").distinct()))
+    chosen = materialize(winners.select("recipe_id").distinct())
+    if fits(chosen):
+        # Unlike a semi-join, this filter also applies below the step that picks each recipe's current version.
+        chosen = F.broadcast(chosen)
+        texts = master.where(F.col("recipe_id").isin(chosen))
+    else:
+        texts = master.join(chosen, "recipe_id", "left_semi")
     explained = explain_pairs(winners, pantry_terms, terms.join(chosen, "recipe_id", "left_semi"))
-    recipes = master.join(chosen, "recipe_id", "left_semi").select("recipe_id", "title", "time", "instructions", "ingredients_list")
+    recipes = texts.select("recipe_id", "title", "time", "instructions", "ingredients_list")
     out = winners.join(explained, ["pantry_id", "recipe_id"]).join(recipes, "recipe_id")
     return out.select(
         "pantry_id",

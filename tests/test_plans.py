@@ -23,6 +23,11 @@ def test_recommend_plan_is_native_without_cartesian(spark, small_dir):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_texts_of_other_recipes_are_left_out_before_versions_are_picked(spark, small_dir):
+    plan = jobs.recommend_recipes(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan.rpartition("Aggregate [id#")[2]
+
+
 def test_top_recipes_uses_group_limit(spark, small_dir):
     plan = _plan(jobs.top_recipes(spark, small_dir))
     assert "WindowGroupLimit" in plan

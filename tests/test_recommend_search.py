@@ -23,6 +23,15 @@ def test_best_recipes_equal_the_full_count(spark, mid_dir, top_n):
     assert spark_rows(recommend.best_recipes(inp.pantry_terms, inp.recipe_terms, top_n), RANKED) == spark_rows(full, RANKED)
 
 
+def test_recommendations_do_not_depend_on_the_size_check(spark, small_dir, monkeypatch):
+    inp = Inputs(spark, small_dir)
+    given = inp.matching_terms, inp.recipe_terms, inp.current_master
+    columns = [*RANKED, "title", "time", "instructions", "ingredients_list", "matched_relationships"]
+    few = spark_rows(recommend.recommend(*given), columns)
+    monkeypatch.setattr(recommend, "fits", lambda *_: False)
+    assert few and spark_rows(recommend.recommend(*given), columns) == few
+
+
 def test_best_recipes_with_ties_repeats_and_few_recipes(spark):
     words = [(1, "a"), (1, "b"), (2, "a"), (3, "rare"), (4, "nothing"), (5, "")]
     lists = {k: ["a", "b", "c"] for k in range(20, 0, -1)}
