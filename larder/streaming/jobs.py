stream_recommend_recipes: pick current recipe versions once

Symptom: starting stream_recommend_recipes shuffled all recipes twice before the first pantry was answered.
Evidence: the recipe terms and the stored recipe texts each chose the current versions anew, 5.3 of 26.2 MB each time.
Fix: the current recipes, which were stored for the answers anyway, are stored first, and the terms are read from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2547 -> 1701 s, shuffle 3.12 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.39 GB, longest task 65 -> 16 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 8639 -> 5213 s, shuffle 17.45 -> 11.87 GB, spill 7.67 -> 7.35 GB, read 4.41 -> 2.30 GB, longest task 45 -> 25 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2235 -> 1677 s, shuffle 3.12 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.39 GB, longest task 59 -> 17 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -106,7 +106,9 @@ def start_recommend_recipes(
 ) -> StreamingQuery:
     """Answer pantry requests from ``source`` with their top recipes into ``output``."""
     inp = Inputs(spark, data_dir)
-    recipe_terms, master, lex, aliases = inp.recipe_terms, materialize(inp.current_master), inp.lexicon, inp.aliases
+    # Current versions are picked once, for the terms as well as for the texts.
+    inp.current_master = materialize(inp.current_master)
+    recipe_terms, master, lex, aliases = inp.recipe_terms, inp.current_master, inp.lexicon, inp.aliases
     used = materialize(recipe_terms.select("term").distinct())
 
     def answer(batch: DataFrame, batch_id: int) -> None:

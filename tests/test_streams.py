@@ -19,6 +19,7 @@ from conftest import data_root
 from helpers import spark_rows
 from pyspark.errors import AnalysisException
 
+from larder.operators import recommend
 from larder.plans import jobs
 from larder.plans.inputs import Inputs
 from larder.sources.master_table import MasterTable
@@ -95,6 +96,15 @@ def test_stream_recommend_equals_batch(spark, folders):
     assert spark_rows(got, cols) == spark_rows(want, cols)
 
 
+def test_stream_picks_current_recipes_once(spark, small_dir, tmp_path, monkeypatch):
+    masters, terms_of = [], recommend.recipe_terms
+    monkeypatch.setattr(recommend, "recipe_terms", lambda master, aliases: masters.append(master) or terms_of(master, aliases))
+    out, ckpt = str(tmp_path / "answers"), str(tmp_path / "ckpt")
+    streams.start_recommend_recipes(spark, small_dir, f"{small_dir}/pantries.parque[t]", out, ckpt).awaitTermination()
+    plans = [m._jdf.queryExecution().optimizedPlan().toString() for m in masters]
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
+
+
 def test_stream_lookup_nutrition_equals_batch(spark, folders):
     data_dir, root = folders
     shards = _write_shards(
